@@ -226,3 +226,20 @@ def survival_curve_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     from churnscope.operators.reports import survival_curve_comparison as compare
 
     return compare(read_table(spark, data_dir, "model_results"))
+
+
+def merge_panel_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current state of the panel after the whole change feed, applied as a batch."""
+    from churnscope.sources.deliveries import merge_panel_deliveries as merge
+
+    return merge(_raw(spark, data_dir), read_table(spark, data_dir, "panel_deliveries"))
+
+
+def stream_panel_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current state of the panel, with the change feed read as a restartable stream."""
+    from churnscope.streaming.deliveries import current_panel, run_delivery_stream
+
+    name = posixpath.basename(data_dir.rstrip("/"))
+    work = posixpath.join(tables_dir(spark), "delivery_stream", name)
+    run_delivery_stream(spark, data_dir, work, glob="panel_deliveries.parquet")
+    return current_panel(spark, _raw(spark, data_dir), work)

@@ -342,7 +342,34 @@ SELECT discount_group, CAST(time AS INTEGER) AS time, logit, forest, bayes FROM
 WHERE logit IS NOT NULL OR forest IS NOT NULL OR bayes IS NOT NULL
 """
 
+_PANEL_ONLY = ", ".join(c for c in PANEL_COLS.split(", ") if c != "line_nr")
+
+MERGE_PANEL_DELIVERIES_SQL = f"""
+WITH base AS (
+  SELECT {_PANEL_ONLY} FROM policy_years
+  QUALIFY row_number() OVER (PARTITION BY policy_nr_hashed, year_initiation_policy_version ORDER BY line_nr DESC) = 1),
+w AS (
+  SELECT * FROM panel_deliveries
+  QUALIFY row_number() OVER (PARTITION BY policy_nr_hashed, year_initiation_policy_version
+                             ORDER BY delivered_at DESC, delivery_id DESC) = 1)
+SELECT base.*, CAST(NULL AS BIGINT) AS last_delivery_id FROM base
+WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.policy_nr_hashed = base.policy_nr_hashed
+                  AND w.year_initiation_policy_version = base.year_initiation_policy_version)
+UNION ALL
+SELECT {_PANEL_ONLY}, delivery_id FROM w WHERE change_kind = 'upsert'
+"""
+
+INGEST_POLICY_PANEL_SQL = """
+SELECT * REPLACE (trim(replace(CAST(postcode AS VARCHAR), chr(39), '')) AS postcode) FROM policy_years
+WHERE policy_nr_hashed IS NOT NULL AND year_initiation_policy IS NOT NULL
+  AND year_initiation_policy_version IS NOT NULL AND year_initiation_policy_version >= year_initiation_policy
+  AND d_churn IN (0, 1)
+"""
+
 ORACLES = {
+    "merge_panel_deliveries": MERGE_PANEL_DELIVERIES_SQL,
+    "stream_panel_deliveries": MERGE_PANEL_DELIVERIES_SQL,
+    "ingest_policy_panel": INGEST_POLICY_PANEL_SQL,
     "clean_panel": CLEAN_PANEL_SQL,
     "clean_survival_panel": CLEAN_SURVIVAL_PANEL_SQL,
     "cohort_panel": COHORT_PANEL_SQL,
