@@ -77,41 +77,55 @@ def _event_times(df: DataFrame, event: str, time: str) -> DataFrame:
     return df.where(F.col(event)).select(F.col(time).alias("T")).distinct()
 
 
-def concordance_index(df: DataFrame, event: str = "event", time: str = "time", risk: str = "risk", tol: float = 1e-8) -> DataFrame:
+def concordance_index(
+    df: DataFrame, event: str = "event", time: str = "time", risk: str = "risk", tol: float = 1e-8, by: list[str] | None = None
+) -> DataFrame:
     """Harrell's C: each event is compared with every later time and with rows censored at its time.
 
-    Controls are counted per (event time, risk); cases per (event time, risk);
-    running sums over risk give, for each case, the controls below, within and
-    above the tie tolerance. The event-time table has one row per distinct event
-    time (periods), so it is joined by broadcast.
+    Controls are counted per (group, event time, risk); cases per (group, event
+    time, risk); running sums over risk give, for each case, the controls below,
+    within and above the tie tolerance, so no row pair is formed. Without
+    ``by`` the event-time table has one row per distinct event time (periods)
+    and is joined by broadcast.
     """
+    by = list(by or [])
     rows = df.where(F.col(event).isNotNull() & F.col(time).isNotNull() & F.col(risk).isNotNull())
-    rows = rows.select(F.col(event).alias("_e"), F.col(time).alias("_t"), F.col(risk).cast("double").alias("_r"))
-    times = F.broadcast(_event_times(rows.withColumnRenamed("_e", "e").withColumnRenamed("_t", "t"), "e", "t"))
+    rows = rows.select(*by, F.col(event).alias("_e"), F.col(time).alias("_t"), F.col(risk).cast("double").alias("_r"))
+    times = rows.where(F.col("_e")).select(*by, F.col("_t").alias("T")).distinct()
+    if not by:
+        times = F.broadcast(times)
     controls = (
+        rows.join(times, on=by)
+        .where((F.col("T") < F.col("_t")) | ((F.col("T") == F.col("_t")) & ~F.col("_e")))
+        .groupBy(*by, "T", F.col("_r").alias("v"))
+        .agg(F.count(F.lit(1)).cast("double").alias("_c"))
+        .withColumn("_kind", F.lit(1))
+    ) if by else (
         rows.join(times, (F.col("T") < F.col("_t")) | ((F.col("T") == F.col("_t")) & ~F.col("_e")))
         .groupBy("T", F.col("_r").alias("v"))
         .agg(F.count(F.lit(1)).cast("double").alias("_c"))
         .withColumn("_kind", F.lit(1))
     )
-    cases = rows.where(F.col("_e")).groupBy(F.col("_t").alias("T"), "_r").agg(F.count(F.lit(1)).cast("double").alias("_k"))
-    lo = cases.select("T", (F.col("_r") - F.lit(tol)).alias("v"), F.lit(0.0).alias("_c"), F.lit(0).alias("_kind"), "_r")
-    hi = cases.select("T", (F.col("_r") + F.lit(tol)).alias("v"), F.lit(0.0).alias("_c"), F.lit(2).alias("_kind"), "_r")
+    cases = rows.where(F.col("_e")).groupBy(*by, F.col("_t").alias("T"), "_r").agg(F.count(F.lit(1)).cast("double").alias("_k"))
+    lo = cases.select(*by, "T", (F.col("_r") - F.lit(tol)).alias("v"), F.lit(0.0).alias("_c"), F.lit(0).alias("_kind"), "_r")
+    hi = cases.select(*by, "T", (F.col("_r") + F.lit(tol)).alias("v"), F.lit(0.0).alias("_c"), F.lit(2).alias("_kind"), "_r")
     pts = controls.withColumn("_r", F.lit(None).cast("double")).unionByName(lo).unionByName(hi)
-    cum = running_totals(pts, ["T"], ["v", "_kind"], ["_c"])
-    q = cum.where(F.col("_kind") != 1).groupBy("T", "_r").agg(
+    cum = running_totals(pts, by + ["T"], ["v", "_kind"], ["_c"])
+    q = cum.where(F.col("_kind") != 1).groupBy(*by, "T", "_r").agg(
         F.max(F.when(F.col("_kind") == 0, F.col("_c_cum"))).alias("_lt"),
         F.max(F.when(F.col("_kind") == 2, F.col("_c_cum"))).alias("_le"),
     )
-    ntot = controls.groupBy("T").agg(F.sum("_c").alias("_N"))
-    j = cases.join(q, on=["T", "_r"]).join(ntot, on="T", how="left").fillna(0.0, subset=["_N"])
-    res = j.agg(
+    ntot = controls.groupBy(*by, "T").agg(F.sum("_c").alias("_N"))
+    j = cases.join(q, on=by + ["T", "_r"]).join(ntot, on=by + ["T"], how="left").fillna(0.0, subset=["_N"])
+    sums = [
         F.sum(F.col("_k") * F.col("_N")).alias("comparable"),
         F.sum(F.col("_k") * F.col("_lt")).alias("concordant"),
         F.sum(F.col("_k") * (F.col("_le") - F.col("_lt"))).alias("tied"),
         F.sum(F.col("_k") * (F.col("_N") - F.col("_le"))).alias("discordant"),
-    )
+    ]
+    res = j.groupBy(*by).agg(*sums) if by else j.agg(*sums)
     return res.select(
+        *by,
         F.coalesce(F.col("comparable"), F.lit(0.0)).cast("long").alias("comparable"),
         F.coalesce(F.col("concordant"), F.lit(0.0)).cast("long").alias("concordant"),
         F.coalesce(F.col("discordant"), F.lit(0.0)).cast("long").alias("discordant"),

@@ -15,6 +15,12 @@ TABLES = ["policy_years", "panel_deliveries", "segment_labels", "holdout_keys",
 def local_session():
     from pyspark.sql import SparkSession
 
+    # Python workers import the library too: put the repository root on their path.
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    paths = [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        os.environ["PYTHONPATH"] = os.pathsep.join([root] + paths)
+
     scratch = tempfile.mkdtemp(prefix="churnscope-test-")
     session = (
         SparkSession.builder.master("local[*]")
