@@ -206,7 +206,7 @@ def core_links(rows: DataFrame, features: list[str], eps: float, blocks: int) ->
         out_key += list(keys[b])
         out_to += list(keys[border_to[b]])
         out_kind += ["border"] * len(b)
-        return pd.DataFrame({ENTITY: out_key, "to": out_to, "kind": out_kind})
+        return pd.DataFrame({ENTITY: pd.Series(out_key, dtype=object), "to": pd.Series(out_to, dtype=object), "kind": pd.Series(out_kind, dtype=object)})
 
     return tiled(rows, blocks).groupBy("_lo", "_hi").applyInPandas(per_tile, _LINK_SCHEMA)
 
