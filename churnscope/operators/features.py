@@ -11,7 +11,7 @@ from churnscope.functions.ordered import running_totals
 from churnscope.functions.scalar import strip_quotes
 from churnscope.operators.cleaning import clean_cohort_panel, cohort_filter, treatment_variables
 from churnscope.operators.segments_io import attach_segments, split_by_manifest
-from churnscope.schema import CORE, COVERAGE, ENTITY, EVENT, PERIOD, ROW_ID
+from churnscope.schema import CORE, COVERAGE, ENTITY, EVENT, PERIOD, ROW_ID, VERSION_YEAR
 
 # ---------------------------------------------------------------- scaling
 
@@ -245,5 +245,5 @@ def hierarchical_design(raw: DataFrame, labels: DataFrame, manifest: DataFrame)
     cols += [
         F.col(c).cast("double").alias(f"k_{j + 1}") for j, c in enumerate(COVERAGE + ["n_supplementary_coverages"])
     ]
-    cols += [F.col("tt_split").cast("int"), F.col(ENTITY), F.col("wd_received")]
+    cols += [F.col("tt_split").cast("int"), F.col(ENTITY), F.col("wd_received"), F.col(VERSION_YEAR).cast("int").alias("version_year")]
     return panel.select(*cols)
