@@ -71,7 +71,7 @@ def _coded_sql() -> str:
             f"(SELECT DISTINCT {src} AS v FROM b WHERE {src} IS NOT NULL)) k_{c} ON k_{c}.v = {src}"
         )
         cols.append(f"k_{c}.code AS {c}_label")
-    return f"SELECT b.*, {', '.join(cols)} FROM ({BASELINE_SNAPSHOT_SQL}) b {' '.join(joins)}"
+    return f"WITH b AS ({BASELINE_SNAPSHOT_SQL}) SELECT b.*, {', '.join(cols)} FROM b {' '.join(joins)}"
 
 
 _FEATURES = _PROFILE + [f"{c}_label" for c in _CODED]
