@@ -211,22 +211,25 @@ def core_links(rows: DataFrame, features: list[str], eps: float, blocks: int) ->
     return tiled(rows, blocks).groupBy("_lo", "_hi").applyInPandas(per_tile, _LINK_SCHEMA)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Smallest reachable key per node of an undirected edge list (src, dst), by
-    repeated min-label propagation; each round is one join and one aggregation,
-    checkpointed so a lost executor restarts from the last round."""
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = cut_lineage(both)
-    labels = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label")).withColumnRenamed("src", "node")
-    labels = cut_lineage(labels)
-    for _ in range(max_rounds):
-        prop = both.join(labels, both["dst"] == labels["node"]).groupBy("src").agg(F.min("label").alias("_l"))
-        new = labels.join(prop, labels["node"] == prop["src"], "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_l"), F.col("label"))).alias("label")
-        )
-        new = cut_lineage(new)
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "node").where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = new
-        if not changed:
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Smallest reachable key per node of an undirected edge list (src, dst).
+
+    Alternates large and small stars: every node hands its neighbours the smallest key it
+    knows, until each component is one star around its smallest key. Path lengths shrink
+    geometrically, so a long chain takes few rounds; each round is checkpointed.
+    """
+    high, low = F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("to")
+    links = cut_lineage(edges.select(high, low).where("node != to").distinct())
+    state = None
+    while True:
+        both = links.unionByName(links.select(F.col("to").alias("node"), F.col("node").alias("to")))
+        smallest = both.groupBy("node").agg(F.min("to").alias("_low")).select("node", F.least("_low", "node").alias("_low"))
+        large = both.join(smallest, "node").where("to > node").select(F.col("to").alias("node"), F.col("_low").alias("to"))
+        nearest = large.groupBy("node").agg(F.min("to").alias("_low"))
+        small = large.join(nearest, "node").where("to != _low").select(F.col("to").alias("node"), F.col("_low").alias("to"))
+        links = cut_lineage(small.unionByName(nearest.withColumnRenamed("_low", "to")).distinct())
+        before, state = state, links.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "to"))).first()
+        if state == before:
             break
-    return labels
+    roots = links.select(F.col("to").alias("node"), F.col("to").alias("label")).distinct()
+    return links.withColumnRenamed("to", "label").unionByName(roots)
