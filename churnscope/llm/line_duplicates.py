@@ -116,7 +116,9 @@ def repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 20) -> Da
         side = lambda name: texts.select(F.col("node").alias(name), F.col("words").alias(f"words_{name}"))
         return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "words_a", "words_b").mapInArrow(compare, "a long, b long")
 
-    groups = broadcast_if_small(linked_groups(members, confirm))
+    facts = texts.select("node", F.struct(F.length("words").alias("size")).alias("fact"))
+    near_sizes = lambda one, two: F.abs(F.col(f"{one}.size") - F.col(f"{two}.size")) <= edits
+    groups = broadcast_if_small(linked_groups(members, confirm, facts, near_sizes))
     short = F.length("words") < least_chars
     own = stored(lines.select("doc_id", "text_key", "line", F.length("words").alias("n_chars"), "node", short.alias("short")), "line-keys")
     own = own.join(groups, "node", "left").withColumn("class_id", F.coalesce("label", "node")).drop("label", "node")

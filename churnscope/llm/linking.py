@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnscope.llm.common import stored
 from churnscope.operators.pairwise import connected_components
-from churnscope.session import cut_lineage
 
 #: Pivots tried in each bucket and turn, after the first turn's single one.
 PIVOTS = 4
+#: Pivot turns go on while at least this share of the compared pairs is linked.
+WORTHWHILE = 0.1
 
 
 def shared_buckets(members: DataFrame) -> DataFrame:
@@ -21,49 +22,57 @@ def shared_buckets(members: DataFrame) -> DataFrame:
     return stored(members.join(ends.where("low != high").select("bucket"), "bucket").distinct(), "buckets")
 
 
-def linked_groups(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def linked_groups(
+    members: DataFrame, confirm: Callable[[DataFrame], DataFrame], facts: DataFrame, possible: Callable[[str, str], Column]
+) -> DataFrame:
     """Group (node, label) of every node that has a link; the label is the group's smallest node.
 
     ``members`` comes from ``shared_buckets``. ``confirm`` takes distinct pairs (a, b) and returns
-    those that are linked. Any two linked nodes must share a bucket.
+    those that are linked. Any two linked nodes must share a bucket. ``facts`` has a row for each node
+    with a struct column ``fact``; ``possible`` names two such columns and says whether a link can't
+    be ruled out by them.
 
     All nodes of a bucket are first compared with a few pivots, each turn only where a bucket still
-    holds several groups. When a turn links nothing new, every remaining pair from different groups
-    is compared, so that no link between groups can be missed.
+    holds several groups. When that no longer finds many links, every remaining possible pair from
+    different groups is compared, so that no link between groups is missed.
     """
-    links, groups, turn = None, None, 0
-    while True:
-        state = members.withColumn("group", F.col("node"))
-        if groups is not None:
-            state = members.join(groups, "node", "left").withColumn("group", F.coalesce("label", "node")).drop("label")
-            ends = state.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-            state = cut_lineage(state.join(ends.where("low != high").select("bucket"), "bucket"))
+    members = members.join(facts, "node")
+    links, groups, turn, going = None, None, 0, True
+    while going:
+        state = _mixed(members, groups)
         seeds = range(PIVOTS * turn, PIVOTS * turn + (PIVOTS if turn else 1))
         picks = [F.min_by("node", F.xxhash64("node", F.lit(seed))).alias(f"p{seed}") for seed in seeds]
-        pivots = state.groupBy("bucket").agg(*picks).select("bucket", F.explode(F.array_distinct(F.array(*[f"p{s}" for s in seeds]))).alias("pivot"))
-        found = confirm(_pairs(state.join(pivots, "bucket"), "pivot", groups))
-        new = stored(found, "links")
-        if new.isEmpty():
-            break
-        links = new if links is None else links.unionByName(new)
-        groups = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+        pivots = state.groupBy("bucket").agg(*picks).select("bucket", F.explode(F.array_distinct(F.array(*[f"p{s}" for s in seeds]))).alias("node"))
+        pairs = _possible_pairs(state, state.join(pivots, ["bucket", "node"], "left_semi"), possible, F.col("node") != F.col("other"))
+        found = stored(confirm(pairs), "links")
+        new = found.count()
+        going = new > 0 and new >= WORTHWHILE * pairs.count()
+        links, groups = _joined(links, found, groups, new)
         turn += 1
-    other = state.select("bucket", F.col("node").alias("other"), F.col("group").alias("other_group"))
-    rest = state.join(other, "bucket").where("group < other_group")
-    last = stored(confirm(_distinct_pairs(rest, "other")), "links")
-    if not last.isEmpty():
-        links = last if links is None else links.unionByName(last)
-        groups = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    return groups if groups is not None else members.select("node", F.col("node").alias("label")).limit(0)
+    state = _mixed(members, groups)
+    found = stored(confirm(_possible_pairs(state, state, possible, F.col("group") < F.col("other_group"))), "links")
+    return _joined(links, found, groups, found.count())[1]
+
 
+def _mixed(members: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """The members of buckets that hold several groups, with their group."""
+    if groups is None:
+        return members.withColumn("group", F.col("node"))
+    state = members.join(groups, "node", "left").withColumn("group", F.coalesce("label", "node")).drop("label")
+    ends = state.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+    return stored(state.join(ends.where("low != high").select("bucket"), "bucket"), "mixed")
 
-def _pairs(rows: DataFrame, other: str, groups: DataFrame | None) -> DataFrame:
-    """Pairs of a node and its bucket's pivot that aren't in one group yet."""
-    if groups is not None:
-        known = groups.select(F.col("node").alias(other), F.col("label").alias("other_group"))
-        rows = rows.join(known, other, "left").where(F.col("group") != F.coalesce("other_group", other))
-    return _distinct_pairs(rows.where(F.col("node") != F.col(other)), other)
 
+def _possible_pairs(left: DataFrame, right: DataFrame, possible: Callable[[str, str], Column], chosen: Column) -> DataFrame:
+    """Distinct pairs from different groups of a bucket whose facts allow a link."""
+    right = right.select(F.col("bucket").alias("_bucket"), F.col("node").alias("other"), F.col("group").alias("other_group"), F.col("fact").alias("other_fact"))
+    apart = F.col("group") != F.col("other_group")
+    met = left.join(right, (F.col("bucket") == F.col("_bucket")) & apart & chosen & possible("fact", "other_fact"))
+    return stored(met.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct(), "pairs")
 
-def _distinct_pairs(rows: DataFrame, other: str) -> DataFrame:
-    return cut_lineage(rows.select(F.least("node", other).alias("a"), F.greatest("node", other).alias("b")).distinct())
+
+def _joined(links: DataFrame | None, found: DataFrame, groups: DataFrame | None, new: int) -> tuple[DataFrame, DataFrame]:
+    links = found if links is None else links.unionByName(found)
+    if new or groups is None:
+        groups = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    return links, groups

@@ -125,9 +125,10 @@ def similar_documents(docs: DataFrame, least: float = 0.8) -> DataFrame:
     def confirm(pairs: DataFrame) -> DataFrame:
         side = lambda name: copies.select(F.col("node").alias(name), F.col("spots").alias(f"spots_{name}"))
         one, two = F.size("spots_a"), F.size("spots_b")
-        fits = F.least(one, two) >= F.greatest(one, two) * F.lit(least)
         common = F.size(F.array_intersect("spots_a", "spots_b"))
-        return pairs.join(side("a"), "a").join(side("b"), "b").where(fits).where(common >= F.lit(least) * (one + two - common)).select("a", "b")
+        return pairs.join(side("a"), "a").join(side("b"), "b").where(common >= F.lit(least) * (one + two - common)).select("a", "b")
 
-    groups = copies.join(linked_groups(members, confirm), "node", "left").select("spots", F.coalesce("label", "node").alias("component_id"))
+    facts = copies.select("node", F.struct(size.alias("size")).alias("fact"))
+    fits = lambda a, b: F.least(f"{a}.size", f"{b}.size") >= F.greatest(f"{a}.size", f"{b}.size") * F.lit(least)
+    groups = copies.join(linked_groups(members, confirm, facts, fits), "node", "left").select("spots", F.coalesce("label", "node").alias("component_id"))
     return spotted.join(groups, "spots").select("doc_id", "component_id")
