@@ -13,9 +13,13 @@ def strip_quotes(col: Column) -> Column:
     return F.translate(col.cast("string"), "'", "")
 
 
+def _without_outer_space(col: Column) -> Column:
+    return F.regexp_replace(col, r"^\s+|\s+$", "")
+
+
 def clean_postcode_text(col: Column) -> Column:
     """Postcode as text without apostrophes and surrounding white space; case kept."""
-    return F.trim(strip_quotes(col))
+    return _without_outer_space(strip_quotes(col))
 
 
 def shorten_postcode(col: Column, digits: int = 2) -> Column:
@@ -24,8 +28,9 @@ def shorten_postcode(col: Column, digits: int = 2) -> Column:
     Quoted, unparsable, non-finite or null postcodes give 0; surrounding white
     space is ignored.
     """
-    num = F.trim(col).try_cast("double")
-    finite = num.isNotNull() & ~F.isnan(num) & (F.abs(num) != F.lit(float("inf")))
+    text = _without_outer_space(col)
+    num = F.when(text.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast("double"))
+    finite = num.isNotNull() & (F.abs(num) != F.lit(float("inf")))
     return F.when(finite, F.floor(num / F.lit(10.0 ** (4 - digits)))).otherwise(F.lit(0)).cast("bigint")
 
 

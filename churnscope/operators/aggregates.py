@@ -122,18 +122,9 @@ def approx_quantiles(df: DataFrame, cols: list[str], probs: list[float], accurac
     for c in cols:
         aggs.append(F.percentile_approx(F.col(c).cast("double"), probs, accuracy).alias(f"_q_{c}"))
         aggs.append(F.count(c).alias(f"_n_{c}"))
-    row = df.agg(*aggs)
-    parts = [
-        row.select(
-            F.lit(c).alias("column_name"),
-            F.posexplode(F.col(f"_q_{c}")).alias("_i", "value"),
-            F.col(f"_n_{c}").cast("long").alias("n"),
-        )
-        for c in cols
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    found = [F.struct(F.lit(c).alias("column_name"), F.col(f"_q_{c}").alias("values"), F.col(f"_n_{c}").cast("long").alias("n")) for c in cols]
+    columns = df.agg(*aggs).select(F.inline(F.array(*found)))
+    out = columns.select("column_name", "n", F.posexplode("values").alias("_i", "value"))
     qarr = F.array(*[F.lit(float(p)) for p in probs])
     return out.select("column_name", F.element_at(qarr, F.col("_i") + 1).alias("q"), "n", "value")
 

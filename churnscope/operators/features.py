@@ -75,13 +75,13 @@ def one_hot(df: DataFrame, levels: dict[str, list], drop_levels: dict[str, objec
     return out
 
 
-# The shipped levels, in the order the report shows them; other levels follow sorted.
+# The levels that always have a column, in the order the report shows them; other levels follow sorted.
 FUEL_ORDER = ["benzine", "diesel", "electro", "gas", "hybride"]
 CHANNEL_ORDER = ["Online", "Comparer"]
 
 
 def _ordered(found: list, preferred: list) -> list:
-    return [v for v in preferred if v in found] + [v for v in found if v not in preferred]
+    return preferred + [v for v in found if v not in preferred]
 
 
 def one_hot_categories(df: DataFrame) -> DataFrame:

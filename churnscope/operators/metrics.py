@@ -158,7 +158,7 @@ def ipcw_brier(test_curves: DataFrame, g_curve: list[tuple[float, float]], event
     out = d.withColumn("_term", term).groupBy("t").agg(
         F.count_if(F.col("_term").isNull()).alias("_nulls"), F.avg("_term").alias("_b")
     )
-    return out.select(F.col("t").cast("int"), F.when(F.col("_nulls") == 0, F.col("_b")).alias("brier"))
+    return out.select("t", F.when(F.col("_nulls") == 0, F.col("_b")).alias("brier"))
 
 
 def integrated_brier(brier: DataFrame) -> DataFrame:
@@ -191,15 +191,16 @@ def dynamic_auc(
     """Cumulative/dynamic AUC at each grid time and its mean weighted by drops in test Kaplan-Meier.
 
     ``test_grid`` is one row per (test row, t). Cases (event by t) carry weight
-    1 / G(time); controls are rows with time > t. Control counts below each case
-    risk come from a running sum over risk within t.
+    1 / G(time); controls are rows with time > t. A time with a case whose G is 0 has
+    no AUC. Control counts below each case risk come from a running sum over risk within t.
     """
     d = test_grid.where(F.col(risk).isNotNull())
     is_case = F.col(event) & (F.col(time) <= F.col("t"))
     is_ctrl = F.col(time) > F.col("t")
-    w = F.lit(1.0) / step_lookup(g_curve, F.col(time))
+    w = F.try_divide(F.lit(1.0), step_lookup(g_curve, F.col(time)))
     counts = d.groupBy("t", F.col(risk).cast("double").alias("_s")).agg(
         F.sum(F.when(is_case, w).otherwise(0.0)).alias("_wcase"),
+        F.count_if(is_case & w.isNull()).alias("_open"),
         F.sum(F.when(is_ctrl, 1.0).otherwise(0.0)).alias("_ctrl"),
     )
     cum = running_totals(counts, ["t"], ["_s"], ["_ctrl"])
@@ -208,9 +209,10 @@ def dynamic_auc(
         F.sum(F.col("_wcase") * (below + F.lit(0.5) * F.col("_ctrl"))).alias("_num"),
         F.sum("_wcase").alias("_wc"),
         F.sum("_ctrl").alias("_nc"),
+        F.sum("_open").alias("_open"),
     )
-    auc = F.when((F.col("_wc") > 0) & (F.col("_nc") > 0), F.col("_num") / (F.col("_wc") * F.col("_nc")))
-    per_t = per_t.select(F.col("t").cast("int").alias("t"), auc.alias("auc"))
+    auc = F.when((F.col("_open") == 0) & (F.col("_wc") > 0) & (F.col("_nc") > 0), F.col("_num") / (F.col("_wc") * F.col("_nc")))
+    per_t = per_t.select("t", auc.alias("auc"))
     km_t = step_lookup(km_curve, F.col("t"))
     wt = Window.orderBy("t")
     per_t = per_t.withColumn("_km", km_t).withColumn("_drop", F.coalesce(F.lag("_km").over(wt), F.lit(1.0)) - F.col("_km"))

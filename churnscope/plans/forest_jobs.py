@@ -15,9 +15,11 @@ scores and their integral, and cumulative/dynamic AUC on the time grid
 from __future__ import annotations
 
 import itertools
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -140,7 +142,7 @@ def forest_oob_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_size_curve(spark: SparkSession, data_dir: str, max_trees: int = 200) -> DataFrame:
     """Test concordance of the forests made of the first 1..max_trees trees of one fit."""
-    params = fr.with_params(fr.ForestParams(), n_trees=max_trees, seed=42)
+    params = fr.ForestParams(n_trees=max_trees, max_depth=None, min_split=6, min_leaf=3)
     _, _, _, scored = _scored_test(spark, data_dir, params, per_tree_risk=True)
     long = scored.select("event", "time", F.posexplode("risk_by_size").alias("_i", "risk")).withColumn("n_trees", F.col("_i") + 1)
     out = me.concordance_index(long, "event", "time", "risk", by=["n_trees"])
@@ -259,8 +261,9 @@ def survival_forest_study(spark: SparkSession, data_dir: str) -> DataFrame:
         gtrain = train.where(F.col("wd_group") == g)
         gtest = test.where(F.col("wd_group") == g)
         gmodel = fr.fit_forest(gtrain, ENTITY, "event", "time", features, DEFAULT)
-        gscored = cut_lineage(fr.predict(gmodel, gtest, grid, keep=[ENTITY, "event", "time", "wd_group"]))
-        out = out.unionByName(_metric_rows(spark, gscored, gtrain, gtest, grid, f"wd_received_{g}"))
+        ggrid = _grid_times(gtest)
+        gscored = cut_lineage(fr.predict(gmodel, gtest, ggrid, keep=[ENTITY, "event", "time", "wd_group"]))
+        out = out.unionByName(_metric_rows(spark, gscored, gtrain, gtest, ggrid, f"wd_received_{g}"))
     return out
 
 
@@ -343,26 +346,37 @@ def _pruned_risk(model: fr.ForestModel, rows: DataFrame, depths: list, splits: l
     return prepared.mapInPandas(fn, schema)
 
 
-def forest_grid_search(spark: SparkSession, data_dir: str, folds: int = 5, n_trees: int = 100) -> DataFrame:
-    """Mean cross-validated concordance of every setting of the 756-point grid.
+def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean cross-validated concordance of every setting of the 756-point grid."""
+    rows, features = forest_input(spark, data_dir)
+    return grid_scores(rows.where(F.col("split") == "train"), features)
+
+
+def grid_scores(
+    train: DataFrame, features: list[str], depths=GRID_DEPTH, splits=GRID_SPLIT, leaves=GRID_LEAF, rules=GRID_FEATURES,
+    folds: int = 5, n_trees: int = 100, concurrent: int = 8,
+) -> DataFrame:
+    """Mean cross-validated concordance of every combination of settings, ranked.
 
     Depth and split-size limits only stop a tree earlier, so one fully grown
-    forest per (leaf size, feature rule, fold) is scored under all 42 depth and
-    split prunings in one traversal; 90 forests cover the 3,780 fits.
+    forest per (leaf size, feature rule, fold) is scored under all depth and
+    split prunings in one traversal: 90 forests cover the 3,780 fits of the full grid.
     """
-    rows, features = forest_input(spark, data_dir)
-    train = rows.where(F.col("split") == "train")
+    spark = train.sparkSession
     folded = cut_lineage(train.join(sp.assign_folds(train.select(ENTITY), folds, 42), ENTITY))
-    results = []
-    for leaf, rule in itertools.product(GRID_LEAF, GRID_FEATURES):
+
+    def scores(setting: tuple) -> list[tuple]:
+        leaf, rule, k = setting
         params = fr.ForestParams(n_trees=n_trees, max_depth=None, min_split=2, min_leaf=leaf, max_features=rule, seed=42)
-        for k in range(folds):
-            model = fr.fit_forest(folded.where(F.col("fold") != k), ENTITY, "event", "time", features, params)
-            held = folded.where(F.col("fold") == k)
-            risk = _pruned_risk(model, held, GRID_DEPTH, GRID_SPLIT, [ENTITY, "event", "time"])
-            c = me.concordance_index(risk, "event", "time", "risk", by=["depth_ix", "split_ix"])
-            for r in c.collect():
-                results.append((GRID_DEPTH[r["depth_ix"]], GRID_SPLIT[r["split_ix"]], leaf, rule or "all", k, r["c_index"]))
+        model = fr.fit_forest(folded.where(F.col("fold") != k), ENTITY, "event", "time", features, params)
+        risk = _pruned_risk(model, folded.where(F.col("fold") == k), depths, splits, [ENTITY, "event", "time"])
+        c = me.concordance_index(risk, "event", "time", "risk", by=["depth_ix", "split_ix"])
+        return [(depths[r["depth_ix"]], splits[r["split_ix"]], leaf, rule or "all", k, r["c_index"]) for r in c.collect()]
+
+    # The forests don't depend on each other: while one waits for its last tasks, others use the cluster.
+    with ThreadPoolExecutor(concurrent) as pool:
+        settings = itertools.product(leaves, rules, range(folds))
+        results = [row for rows_ in pool.map(inheritable_thread_target(scores), settings) for row in rows_]
     pdf = pd.DataFrame(results, columns=["max_depth", "min_split", "min_leaf", "max_features", "fold", "c_index"])
     schema = "max_depth int, min_split int, min_leaf int, max_features string, fold int, c_index double"
     per_fold = spark.createDataFrame(pdf.astype(object).where(pdf.notna(), None), schema)

@@ -309,14 +309,15 @@ KAPLAN_MEIER_TABLE_SQL = (
 )
 
 MODEL_METRIC_COMPARISON_SQL = """
+WITH r AS (SELECT * FROM model_results
+  WHERE metric IN ('auc', 'brier') AND discount_group = 'all' AND model IN ('logit', 'forest', 'bayes')),
+d AS (SELECT metric, max(definition) AS definition_bayes FROM r WHERE model = 'bayes' GROUP BY metric)
 SELECT metric, CAST(CASE WHEN model = 'bayes' THEN period - 1 ELSE period END AS INTEGER) AS time,
   max(value) FILTER (WHERE model = 'logit') AS logit,
   max(value) FILTER (WHERE model = 'forest') AS forest,
   max(value) FILTER (WHERE model = 'bayes') AS bayes,
-  max(definition) FILTER (WHERE model = 'bayes') AS definition_bayes
-FROM model_results
-WHERE metric IN ('auc', 'brier') AND discount_group = 'all' AND model IN ('logit', 'forest', 'bayes')
-GROUP BY ALL
+  any_value(definition_bayes) AS definition_bayes
+FROM r LEFT JOIN d USING (metric) GROUP BY 1, 2
 """
 
 SURVIVAL_CURVE_COMPARISON_SQL = """
