@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnscope.llm.common import broadcast_if_small, stored, text_or_empty
 from churnscope.llm.linking import linked_groups, shared_buckets
+from churnscope.llm.shingles import mixed
 
 
 def segment_keys(line: str, edits: int, least_chars: int) -> set[int]:
@@ -39,6 +41,13 @@ def segment_keys(line: str, edits: int, least_chars: int) -> set[int]:
     return keys
 
 
+def odd_pairs(line: str) -> list[int]:
+    """Parity bitmap of the line's pairs of neighbouring characters; one edit changes at most four bits."""
+    codes = np.frombuffer(line.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    pairs = mixed(codes[:-1] << np.uint64(32) | codes[1:]) % np.uint64(512)
+    return np.packbits(np.bincount(pairs.astype(np.int64), minlength=512) & 1).view(np.int64).tolist()
+
+
 def within_edits(left: str, right: str, edits: int) -> bool:
     """Whether the edit distance is at most ``edits``: bit-parallel columns, only matches near the diagonal."""
     if abs(len(left) - len(right)) > edits:
@@ -103,7 +112,7 @@ def repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 20) -> Da
                 seen.clear()
             yield pa.RecordBatch.from_arrays([pa.array(buckets, pa.int64()), pa.array(nodes, pa.int64())], ["bucket", "node"])
 
-    members = shared_buckets(long_lines.select("node", "words").mapInArrow(index, "bucket long, node long"))
+    members = shared_buckets(stored(long_lines.select("node", "words").mapInArrow(index, "bucket long, node long"), "line-index"))
     wanted = broadcast_if_small(members.select("node").distinct())
     texts = stored(long_lines.select("node", "words").join(wanted, "node", "left_semi").dropDuplicates(["node"]), "lines")
 
@@ -116,9 +125,20 @@ def repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 20) -> Da
         side = lambda name: texts.select(F.col("node").alias(name), F.col("words").alias(f"words_{name}"))
         return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "words_a", "words_b").mapInArrow(compare, "a long, b long")
 
-    facts = texts.select("node", F.struct(F.length("words").alias("size")).alias("fact"))
-    near_sizes = lambda one, two: F.abs(F.col(f"{one}.size") - F.col(f"{two}.size")) <= edits
-    groups = broadcast_if_small(linked_groups(members, confirm, facts, near_sizes))
+
+    def describe(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            words = batch.column(1).to_pylist()
+            found = [pa.array([len(w) for w in words], pa.int64()), pa.array([odd_pairs(w) for w in words], pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *found], ["node", "size", "odd"])
+
+    facts = stored(texts.mapInArrow(describe, "node long, size long, odd array<long>").select("node", F.struct("size", "odd").alias("fact")), "facts")
+
+    def possible(one: str, two: str) -> Column:
+        differing = F.aggregate(F.zip_with(f"{one}.odd", f"{two}.odd", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, bits: n + bits)
+        return (F.abs(F.col(f"{one}.size") - F.col(f"{two}.size")) <= edits) & (differing <= 4 * edits)
+
+    groups = broadcast_if_small(linked_groups(members, confirm, facts, possible))
     short = F.length("words") < least_chars
     own = stored(lines.select("doc_id", "text_key", "line", F.length("words").alias("n_chars"), "node", short.alias("short")), "line-keys")
     own = own.join(groups, "node", "left").withColumn("class_id", F.coalesce("label", "node")).drop("label", "node")

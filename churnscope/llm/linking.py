@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,8 @@ from churnscope.operators.pairwise import connected_components
 PIVOTS = 4
 #: Pivot turns go on while at least this share of the compared pairs is linked.
 WORTHWHILE = 0.1
+#: So many links are joined to groups in one task; more take a distributed loop, with equal results.
+TASK_LINKS = 200_000
 
 
 def shared_buckets(members: DataFrame) -> DataFrame:
@@ -74,5 +77,23 @@ def _possible_pairs(left: DataFrame, right: DataFrame, possible: Callable[[str,
 def _joined(links: DataFrame | None, found: DataFrame, groups: DataFrame | None, new: int) -> tuple[DataFrame, DataFrame]:
     links = found if links is None else links.unionByName(found)
     if new or groups is None:
-        groups = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+        few = links.count() <= TASK_LINKS
+        groups = stored(links.coalesce(1).mapInPandas(_groups_of, "node long, label long"), "groups") if few else connected_components(
+            links.select(F.col("a").alias("src"), F.col("b").alias("dst"))
+        )
     return links, groups
+
+
+def _groups_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    above: dict[int, int] = {}
+
+    def top(node: int) -> int:
+        while above.setdefault(node, node) != node:
+            above[node] = node = above[above[node]]
+        return node
+
+    for batch in batches:
+        for a, b in zip(batch["a"].tolist(), batch["b"].tolist()):
+            low, high = sorted((top(a), top(b)))
+            above[high] = low
+    yield pd.DataFrame({"node": list(above), "label": [top(node) for node in list(above)]}, dtype="int64")
