@@ -377,9 +377,8 @@ def grid_scores(
     with ThreadPoolExecutor(concurrent) as pool:
         settings = itertools.product(leaves, rules, range(folds))
         results = [row for rows_ in pool.map(inheritable_thread_target(scores), settings) for row in rows_]
-    pdf = pd.DataFrame(results, columns=["max_depth", "min_split", "min_leaf", "max_features", "fold", "c_index"])
     schema = "max_depth int, min_split int, min_leaf int, max_features string, fold int, c_index double"
-    per_fold = spark.createDataFrame(pdf.astype(object).where(pdf.notna(), None), schema)
+    per_fold = spark.createDataFrame(results, schema)
     mean = per_fold.groupBy("max_depth", "min_split", "min_leaf", "max_features").agg(
         F.avg("c_index").alias("mean_c_index"), F.stddev_pop("c_index").alias("std_c_index")
     )
