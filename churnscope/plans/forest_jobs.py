@@ -20,7 +20,7 @@ from concurrent.futures import ThreadPoolExecutor
 import numpy as np
 import pandas as pd
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -352,37 +352,112 @@ def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid_scores(rows.where(F.col("split") == "train"), features)
 
 
+def _pruned_sums(nodes: list, risk: np.ndarray, bins: np.ndarray, depths: list[int], splits: list[int]) -> np.ndarray:
+    """Risk [depth limit, split size, row] of rows under the prunings of one tree that starts at node 1."""
+    ids, _, feat, thr, n = nodes[:5]
+    at = np.zeros(len(bins), dtype=np.int64)
+    path = [at]
+    while (going := np.flatnonzero(feat[at] >= 0)).size:
+        own = at[going]
+        at = at.copy()
+        at[going] = np.searchsorted(ids, 2 * ids[own] + (bins[going, feat[own]] > thr[own]))
+        path.append(at)
+    path = np.stack(path)
+    rows, last = np.arange(len(bins)), len(path) - 1
+    small = [(n[path] >= split).sum(axis=0) for split in splits]  # where the path first meets a node under the split size
+    return np.array([[risk[path[np.minimum(s, min(d, last)), rows]] for s in small] for d in depths])
+
+
+def _concordance(event: np.ndarray, time: np.ndarray, risk: np.ndarray, tol: float = 1e-8) -> float | None:
+    """Harrell's C of rows in memory, by the rules of ``metrics.concordance_index``."""
+    pairs = agreeing = 0.0
+    for t in np.unique(time[event]):
+        later = np.sort(risk[(time > t) | ((time == t) & ~event)])
+        cases = risk[event & (time == t)]
+        below, upto = np.searchsorted(later, cases - tol, "left"), np.searchsorted(later, cases + tol, "right")
+        pairs += len(cases) * len(later)
+        agreeing += (below + upto).sum() / 2
+    return float(agreeing / pairs) if pairs else None
+
+
+def _scores_by_forest(folded: DataFrame, features, edges, settings, depths, splits, n_trees: int) -> list[tuple]:
+    """(setting number, depth and split positions, concordance): each task grows and scores one forest on broadcast rows."""
+    spark = folded.sparkSession
+    times = sorted(float(r[0]) for r in folded.select("time").distinct().collect())
+    table = fr.prepare_rows(folded, ENTITY, features, edges, times, "event", "time")
+    held = folded.select(F.col(ENTITY).cast("string").alias("key"), "fold", F.col("time").cast("double"))
+    pdf = table.join(held, "key").toPandas()
+    p, n_bins = len(features), max(len(e) for e in edges) + 2
+    shared = spark.sparkContext.broadcast({
+        "bins": fr._bins_of(pdf, p).astype(np.int16), "h": pdf["_h"].to_numpy(np.int64), "ti": pdf["_ti"].to_numpy(np.int64),
+        "e": pdf["_e"].to_numpy(np.float64), "fold": pdf["fold"].to_numpy(np.int64), "time": pdf["time"].to_numpy(np.float64),
+    })
+    caps = [fr.MAX_DEPTH_CAP if d is None else d for d in depths]
+
+    def score(batches):
+        rows = shared.value
+        for batch in batches:
+            for number in batch["id"].tolist():
+                leaf, rule, k = settings[number]
+                params = fr.ForestParams(n_trees=n_trees, max_depth=None, min_split=2, min_leaf=leaf, max_features=rule, seed=42)
+                train, test = rows["fold"] != k, rows["fold"] == k
+                bins, h, ti, e = (rows[name][train] for name in ("bins", "h", "ti", "e"))
+                happened = np.bincount(ti, e, len(times)) > 0
+                total = np.zeros((len(depths), len(splits), int(test.sum())))
+                for tree in range(n_trees):
+                    w = fr.bootstrap_weights(h, tree, params.seed)
+                    drawn = w > 0
+                    nodes, _ = fr.grow_subtree(tree, 1, 0, bins[drawn], ti[drawn], e[drawn], w[drawn], params, n_bins, len(times), p)
+                    risk = fr.node_values(nodes[5], nodes[6], times, happened, [])[1]
+                    total += _pruned_sums(nodes, risk, rows["bins"][test], caps, splits)
+                event, time = rows["e"][test] == 1, rows["time"][test]
+                yield pd.DataFrame(
+                    [(number, d, s, _concordance(event, time, total[d, s] / n_trees)) for d in range(len(depths)) for s in range(len(splits))],
+                    columns=["id", "depth_ix", "split_ix", "c_index"],
+                )
+
+    tasks = spark.range(0, len(settings), 1, len(settings))
+    found = tasks.mapInPandas(score, "id long, depth_ix int, split_ix int, c_index double")
+    return [tuple(r) for r in found.collect()]
+
+
 def grid_scores(
     train: DataFrame, features: list[str], depths=GRID_DEPTH, splits=GRID_SPLIT, leaves=GRID_LEAF, rules=GRID_FEATURES,
-    folds: int = 5, n_trees: int = 100, concurrent: int = 8,
+    folds: int = 5, n_trees: int = 100, concurrent: int = 8, broadcast_rows: int = 200_000,
 ) -> DataFrame:
     """Mean cross-validated concordance of every combination of settings, ranked.
 
     Depth and split-size limits only stop a tree earlier, so one fully grown
     forest per (leaf size, feature rule, fold) is scored under all depth and
     split prunings in one traversal: 90 forests cover the 3,780 fits of the full grid.
+    All use the same cut points. Up to ``broadcast_rows`` training rows are sent to every
+    executor, and each task grows and scores a whole forest; beyond, every forest is a
+    distributed fit of its own. Both ways give equal scores.
     """
     spark = train.sparkSession
-    folded = cut_lineage(train.join(sp.assign_folds(train.select(ENTITY), folds, 42), ENTITY))
+    folded = cut_lineage(train.where(F.col("time").isNotNull()).join(sp.assign_folds(train.select(ENTITY), folds, 42), ENTITY))
+    edges = fr.fit_bins(folded, features, fr.ForestParams().max_bins)
+    # The longest fits come first, so that none is left running alone at the end.
+    settings = sorted(itertools.product(leaves, rules, range(folds)), key=lambda s: (-fr.n_candidates(s[1], len(features)), s[0]))
 
-    def scores(setting: tuple) -> list[tuple]:
-        leaf, rule, k = setting
+    def scores(number: int) -> list[tuple]:
+        leaf, rule, k = settings[number]
         params = fr.ForestParams(n_trees=n_trees, max_depth=None, min_split=2, min_leaf=leaf, max_features=rule, seed=42)
-        model = fr.fit_forest(folded.where(F.col("fold") != k), ENTITY, "event", "time", features, params)
+        model = fr.fit_forest(folded.where(F.col("fold") != k), ENTITY, "event", "time", features, params, edges)
         risk = _pruned_risk(model, folded.where(F.col("fold") == k), depths, splits, [ENTITY, "event", "time"])
         c = me.concordance_index(risk, "event", "time", "risk", by=["depth_ix", "split_ix"])
-        return [(depths[r["depth_ix"]], splits[r["split_ix"]], leaf, rule or "all", k, r["c_index"]) for r in c.collect()]
-
-    # The forests don't depend on each other: while one waits for its last tasks, others use the cluster.
-    with ThreadPoolExecutor(concurrent) as pool:
-        settings = itertools.product(leaves, rules, range(folds))
-        results = [row for rows_ in pool.map(inheritable_thread_target(scores), settings) for row in rows_]
+        return [(number, r["depth_ix"], r["split_ix"], r["c_index"]) for r in c.collect()]
+
+    if folded.count() <= broadcast_rows:
+        found = _scores_by_forest(folded, features, edges, settings, depths, splits, n_trees)
+    else:  # the forests don't depend on each other: while one waits for its last tasks, others use the cluster
+        with ThreadPoolExecutor(concurrent) as pool:
+            found = [row for rows_ in pool.map(inheritable_thread_target(spark)(scores), range(len(settings))) for row in rows_]
+    results = [(depths[d], splits[s], settings[i][0], settings[i][1] or "all", settings[i][2], c) for i, d, s, c in found]
     schema = "max_depth int, min_split int, min_leaf int, max_features string, fold int, c_index double"
     per_fold = spark.createDataFrame(results, schema)
     mean = per_fold.groupBy("max_depth", "min_split", "min_leaf", "max_features").agg(
         F.avg("c_index").alias("mean_c_index"), F.stddev_pop("c_index").alias("std_c_index")
     )
-    from pyspark.sql import Window
-
     rank = F.row_number().over(Window.orderBy(F.col("mean_c_index").desc_nulls_last(), F.col("max_depth").asc_nulls_first(), "min_split", "min_leaf", "max_features"))
     return mean.withColumn("rank", rank.cast("int")).withColumn("is_best", F.col("rank") == 1)
