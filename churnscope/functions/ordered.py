@@ -1,10 +1,9 @@
 """Running totals over an ordered column without a single-task window.
 
-A window partitioned only by a handful of groups (a period, a stratum) would
-put every row of a group into one task. Instead each group is cut into value
-ranges by approximate quantiles, each range is totalled, the small table of
-range totals gives each range its offset, and the window then runs inside each
-(group, range) block only. The range table has at most groups x buckets rows.
+A window partitioned only by a handful of groups (a period, a stratum) would put every row
+of a group into one task. Instead the rows are range-partitioned by group and order, so that a
+large group spreads over many tasks. Each partition's share of each group is totalled, and the
+small table of these totals tells where each share's running sum begins.
 """
 
 from __future__ import annotations
@@ -12,56 +11,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnscope.session import cut_lineage
 
-def _with_bucket(df: DataFrame, keys: list[str], order_col: str, buckets: int, uniform: bool) -> DataFrame:
-    if uniform:
-        # The order column is a uniform hash in [0, 1): fixed ranges are balanced.
-        return df.withColumn("_bucket", F.least(F.floor(F.col(order_col) * buckets), F.lit(buckets - 1)).cast("int"))
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.groupBy(*keys).agg(F.percentile_approx(F.col(order_col), probs, 1000).alias("_bounds"))
-    joined = df.join(bounds, on=keys, how="inner")
-    bucket = F.size(F.filter(F.col("_bounds"), lambda b: b < F.col(order_col)))
-    return joined.withColumn("_bucket", bucket.cast("int")).drop("_bounds")
 
-
-def running_totals(
-    df: DataFrame,
-    group_cols: list[str],
-    order_cols: list[str],
-    sum_cols: list[str],
-    buckets: int = 64,
-    uniform: bool = False,
-    suffix: str = "_cum",
-) -> DataFrame:
+def running_totals(df: DataFrame, group_cols: list[str], order_cols: list[str], sum_cols: list[str], suffix: str = "_cum") -> DataFrame:
     """Add inclusive running sums ``<col><suffix>`` of ``sum_cols`` within each group.
 
-    Rows are ordered by ``order_cols`` (the first one drives the value ranges);
-    give a unique order so that the running sum is well defined. ``uniform``
-    says that the first order column is already uniform on [0, 1).
+    Rows are ordered by ``order_cols``; give a unique order so that the running sum is well
+    defined. A null group is a group like any other. The number of ranges follows Spark's
+    shuffle partitions.
     """
-    keys = list(group_cols) if group_cols else ["_all"]
-    base = df if group_cols else df.withColumn("_all", F.lit(0))
-    staged = _with_bucket(base, keys, order_cols[0], buckets, uniform)
-    totals = staged.groupBy(*keys, "_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
-    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    # Stored, because ranges are cut by a sample and must be the same for totals and rows.
+    dealt = cut_lineage(df.repartitionByRange(*group_cols, *order_cols).withColumn("_range", F.spark_partition_id()))
+    totals = dealt.groupBy(*group_cols, "_range").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
+    before = Window.partitionBy(*(group_cols or [F.lit(0)])).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *keys, "_bucket", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in sum_cols]
-    )
-    out = staged.join(offsets, on=keys + ["_bucket"], how="inner")
-    within = (
-        Window.partitionBy(*keys, "_bucket")
-        .orderBy(*[F.col(c) for c in order_cols])
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        F.col("_range").alias("_range_of"), *[F.col(c).alias(f"_g_{c}") for c in group_cols],
+        *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in sum_cols],
     )
-    for c in sum_cols:
-        out = out.withColumn(f"{c}{suffix}", F.col(f"_o_{c}") + F.sum(c).over(within))
-    drop = ["_bucket"] + [f"_o_{c}" for c in sum_cols] + ([] if group_cols else ["_all"])
-    return out.drop(*drop)
+    same = F.col("_range") == F.col("_range_of")
+    for c in group_cols:
+        same &= F.col(c).eqNullSafe(F.col(f"_g_{c}"))
+    within = Window.partitionBy("_range", *group_cols).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = {f"{c}{suffix}": F.col(f"_o_{c}") + F.sum(c).over(within) for c in sum_cols}
+    return dealt.join(offsets, same).withColumns(sums).select(*df.columns, *sums)
 
 
-def keyed_rank(df: DataFrame, group_cols: list[str], uniform_col: str, tie_col: str, buckets: int = 256) -> DataFrame:
+def keyed_rank(df: DataFrame, group_cols: list[str], uniform_col: str, tie_col: str) -> DataFrame:
     """0-based rank of each row within its group, ordered by a uniform hash then a key."""
-    ranked = running_totals(
-        df.withColumn("_one", F.lit(1)), group_cols, [uniform_col, tie_col], ["_one"], buckets=buckets, uniform=True
-    )
+    ranked = running_totals(df.withColumn("_one", F.lit(1)), group_cols, [uniform_col, tie_col], ["_one"])
     return ranked.withColumn("rank", (F.col("_one_cum") - 1).cast("long")).drop("_one", "_one_cum")

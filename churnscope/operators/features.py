@@ -99,21 +99,13 @@ def one_hot_categories(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- label codes
 
 
-def _byte_prefix_key(col: Column, nbytes: int = 7) -> Column:
-    """A number that orders like the string's first ``nbytes`` UTF-8 bytes."""
-    hexed = F.rpad(F.hex(F.substring(F.encode(col, "UTF-8"), 1, nbytes)), 2 * nbytes, "0")
-    return F.conv(hexed, 16, 10).cast("double")
-
-
 def label_codes(df: DataFrame, col: str) -> DataFrame:
     """(value, code) with codes 0..n-1 in sorted value order over the distinct non-null values.
 
-    The distinct values are ranked blockwise: a byte-prefix number cuts them into
-    value ranges, so no single task sorts the whole vocabulary.
+    The distinct values are ranked range by range, so no single task sorts the whole vocabulary.
     """
     values = df.select(F.col(col).cast("string").alias("_v")).where(F.col("_v").isNotNull()).distinct()
-    values = values.withColumn("_k", _byte_prefix_key(F.col("_v"))).withColumn("_one", F.lit(1))
-    ranked = running_totals(values, [], ["_k", "_v"], ["_one"], buckets=32)
+    ranked = running_totals(values.withColumn("_one", F.lit(1)), [], ["_v"], ["_one"])
     return ranked.select(F.col("_v").alias(col), (F.col("_one_cum") - 1).cast("int").alias(f"{col}_label"))
 
 
