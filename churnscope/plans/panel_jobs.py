@@ -15,7 +15,7 @@ from churnscope.operators import segments_io as sio
 from churnscope.operators import snapshots as sn
 from churnscope.operators import splits as sp
 from churnscope.schema import ENTITY, PANEL_SCHEMA, PERIOD, ROW_ID
-from churnscope.session import tables_dir
+from churnscope.session import published_path
 from churnscope.sources.tables import read_table, write_manifest
 
 PANEL_OUT = PANEL_SCHEMA.fieldNames()
@@ -120,8 +120,7 @@ def survival_target(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_split(spark: SparkSession, data_dir: str, test_fraction: float = 0.3, seed: int = 42) -> DataFrame:
     """Seeded 70/30 split of survival policies by discount receipt, saved as a manifest."""
     split = sp.stratified_split(survival_targets(spark, data_dir), "wd_received", test_fraction, seed)
-    name = posixpath.basename(data_dir.rstrip("/"))
-    return write_manifest(split, posixpath.join(tables_dir(spark), "manifests", name, f"seed={seed}"))
+    return write_manifest(split, posixpath.join(published_path(spark, data_dir, "manifests"), f"seed={seed}"))
 
 
 def assign_folds(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
@@ -239,7 +238,6 @@ def stream_panel_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current state of the panel, with the change feed read as a restartable stream."""
     from churnscope.streaming.deliveries import current_panel, run_delivery_stream
 
-    name = posixpath.basename(data_dir.rstrip("/"))
-    work = posixpath.join(tables_dir(spark), "delivery_stream", name)
+    work = published_path(spark, data_dir, "delivery_stream")
     run_delivery_stream(spark, data_dir, work, glob="panel_deliveries.parquet")
     return current_panel(spark, _raw(spark, data_dir), work)

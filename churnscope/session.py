@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,16 @@ def tables_dir(spark: SparkSession) -> str:
     return posixpath.join(checkpoint_dir(spark), "tables")
 
 
+def published_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Folder of the table ``name`` that a job publishes for the data in ``data_dir``.
+
+    Data sets in different places have different folders, even if theirs have the same name.
+    """
+    source = data_dir.rstrip("/")
+    digest = hashlib.sha256(source.encode()).hexdigest()[:12]
+    return posixpath.join(tables_dir(spark), name, f"{posixpath.basename(source)}-{digest}")
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder, cutting its lineage.
 

@@ -52,7 +52,6 @@ def ingest_policy_panel(spark: SparkSession, source_path: str, out_dir: str) ->
 
 
 def ingest_policy_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    from churnscope.session import tables_dir
+    from churnscope.session import published_path
 
-    out_dir = posixpath.join(tables_dir(spark), "ingest", posixpath.basename(data_dir.rstrip("/")))
-    return ingest_policy_panel(spark, table_path(data_dir, "policy_years"), out_dir)
+    return ingest_policy_panel(spark, table_path(data_dir, "policy_years"), published_path(spark, data_dir, "ingest"))
