@@ -4,8 +4,8 @@ Input: the survival panel with segment labels and imputed log premiums, reduced
 to one row per policy holding each column's last known value (the terminal
 snapshot); rows of treated policies whose last period is 3 are left out as in
 the study design; fuel type and sales channel become 0/1 columns. The target is
-(churned, last observed period). Policies are split 70/30 within discount
-groups by a seeded hash, so every model and rerun sees the same split.
+(churned, last observed period). Policies are split by the holdout manifest that
+all models share, so that they are fitted and scored on the same policies.
 
 Scores: Harrell's concordance of the risk score, censoring-weighted Brier
 scores and their integral, and cumulative/dynamic AUC on the time grid
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import itertools
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -24,15 +25,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from churnscope.functions.ordered import keyed_rank
+from churnscope.functions.scalar import md5_uniform
 from churnscope.operators import forest as fr
 from churnscope.operators import metrics as me
 from churnscope.operators import snapshots as sn
 from churnscope.operators import splits as sp
 from churnscope.operators.features import fit_levels, one_hot
+from churnscope.operators.segments_io import split_by_manifest
 from churnscope.operators.survival import kaplan_meier, step_curve
 from churnscope.plans.panel_jobs import imputed_survival_panel
 from churnscope.schema import ENTITY, EVENT, PERIOD
 from churnscope.session import cut_lineage
+from churnscope.sources.tables import read_table
 
 BASE_FEATURES = [
     "log_total_premium", "welcome_discount", "customer_age", "accident_free_years", "car_value", "age_car",
@@ -63,8 +68,8 @@ def forest_input(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[st
         F.col(PERIOD).cast("double").alias("time"),
         F.col("wd_received").cast("int").alias("wd_group"),
     ).where(F.col("event").isNotNull() & F.col("time").isNotNull())
-    split = sp.stratified_split(rows.select(ENTITY, "wd_group"), "wd_group", 0.3, 42)
-    return cut_lineage(rows.join(split, ENTITY)), features
+    manifest = read_table(spark, data_dir, "holdout_keys")
+    return cut_lineage(split_by_manifest(rows, manifest, unlisted="test").drop("tt_split")), features
 
 
 def _grid_times(test: DataFrame) -> list[float]:
@@ -149,48 +154,42 @@ def forest_size_curve(spark: SparkSession, data_dir: str, max_trees: int = 200)
     return out.select(F.col("n_trees").cast("int"), "c_index", "comparable")
 
 
-def _permuted(test: DataFrame, features: list[str], repeats: int, seed: int, block_rows: int = 50_000) -> DataFrame:
-    """Copies of the test rows with one feature shuffled: one copy per (feature, repeat).
+def shuffled_copies(binned: DataFrame, features: list[str], repeats: int, seed: int) -> DataFrame:
+    """Copies of the binned rows, one per (feature, repeat), with that feature's values shuffled over all rows.
 
-    Rows are dealt into random blocks by key hash; within a block each copy
-    permutes the feature's values uniformly, seeded by (seed, feature, repeat,
-    block). Blocks keep every permutation inside one task of bounded size.
+    The rows get one random order. Each copy moves its feature's values along that order by a
+    distance of its own, so a value lands on a random other row. Only single values travel
+    between tasks; the copies of a row are made where it is scored.
     """
-    n = test.count()
-    blocks = max(1, -(-n // block_rows))
-    cols = [ENTITY, "event", "time"] + features
-    staged = test.select(*cols).withColumn("_block", F.pmod(F.xxhash64(F.lit(seed), F.col(ENTITY)), F.lit(blocks)).cast("int"))
-    schema = T.StructType(
-        [T.StructField("feature", T.StringType()), T.StructField("repeat", T.IntegerType())]
-        + [f for f in staged.schema.fields if f.name != "_block"]
+    bins = [f"_b{i}" for i in range(len(features))]
+    ordered = keyed_rank(binned.withColumn("_u", md5_uniform(seed, F.col(ENTITY))), [], "_u", ENTITY).drop("_u")
+    ordered = cut_lineage(ordered)
+    n = max(ordered.count(), 1)
+    values = ordered.select("rank", F.posexplode(F.array(*bins)).alias("place", "bin"))
+    values = values.withColumn("repeat", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
+    distance = F.pmod(F.xxhash64(F.lit(seed), "place", "repeat"), F.lit(max(n - 1, 1))) + 1
+    moved = values.select(F.pmod(F.col("rank") + distance, F.lit(n)).alias("rank"), F.struct("place", "repeat", "bin").alias("copy"))
+    received = moved.groupBy("rank").agg(F.collect_list("copy").alias("copies"))
+    copies = ordered.join(received, "rank").withColumn("copy", F.explode("copies"))
+    names = F.array(*[F.lit(f) for f in features])
+    return copies.select(
+        F.element_at(names, F.col("copy.place") + 1).alias("feature"), F.col("copy.repeat").alias("repeat"), ENTITY, "event", "time",
+        *[F.when(F.col("copy.place") == i, F.col("copy.bin")).otherwise(F.col(b)).alias(b) for i, b in enumerate(bins)],
     )
 
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        block = int(pdf["_block"].iloc[0])
-        pdf = pdf.sort_values(ENTITY, kind="stable").drop(columns="_block")
-        parts = []
-        for fi, f in enumerate(features):
-            for r in range(repeats):
-                key = fr._combine(seed, fi, r, block)[0]
-                rng = np.random.default_rng(int(key) ^ int(np.uint64(len(pdf))))
-                cp = pdf.copy()
-                cp[f] = cp[f].to_numpy()[rng.permutation(len(cp))]
-                cp.insert(0, "repeat", r)
-                cp.insert(0, "feature", f)
-                parts.append(cp)
-        return pd.concat(parts, ignore_index=True)
-
-    return staged.groupBy("_block").applyInPandas(fn, schema)
-
 
 def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 10, seed: int = 42) -> DataFrame:
     """Mean and std over repeats of the drop in test concordance when one feature is shuffled."""
-    rows, features, model = _fit(spark, data_dir)
-    test = rows.where(F.col("split") == "test")
+    rows, _, model = _fit(spark, data_dir)
+    return feature_importance(model, rows.where(F.col("split") == "test"), repeats, seed)
+
+
+def feature_importance(model: fr.ForestModel, test: DataFrame, repeats: int = 10, seed: int = 42) -> DataFrame:
     base = fr.predict(model, test, [0.0], keep=[ENTITY, "event", "time"])
     base_c = me.concordance_index(base, "event", "time", "risk").first()["c_index"]
-    perm = _permuted(test, features, repeats, seed)
-    scored = fr.predict(model, perm, [0.0], keep=["feature", "repeat", ENTITY, "event", "time"])
+    binned = test.select(ENTITY, "event", "time", *fr.bin_columns(model.features, model.edges))
+    copies = shuffled_copies(binned, model.features, repeats, seed)
+    scored = cut_lineage(fr.predict_binned(model, copies, [0.0], ["feature", "repeat", "event", "time"]))
     per = me.concordance_index(scored, "event", "time", "risk", by=["feature", "repeat"])
     drops = per.withColumn("_base", F.lit(base_c).cast("double"))
     out = drops.groupBy("feature").agg(
@@ -241,15 +240,20 @@ def _metric_rows(spark, scored: DataFrame, train: DataFrame, test: DataFrame, gr
 
 
 def survival_forest_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole study: fit on all training policies and on each discount group, then score.
+    """Whole study: search the settings, fit on all training policies and on each discount group, then score.
 
-    Returns one long table of (group, metric, t, value): test concordance, OOB
-    concordance, Brier by time, integrated Brier, AUC by time and its mean for
-    the pooled forest, and the same scores per discount group.
+    Returns one long table of (group, metric, feature, t, value): the best settings and their
+    cross-validated concordance; test concordance, OOB concordance, Brier by time, integrated
+    Brier, AUC by time and its mean for the pooled forest; the importance of each feature; and
+    the same scores per discount group.
     """
-    rows, features, model = _fit(spark, data_dir)
+    rows, features = forest_input(spark, data_dir)
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
+    best = grid_scores(train, features).where("is_best").first()
+    rule = None if best["max_features"] == "all" else best["max_features"]
+    params = replace(DEFAULT, max_depth=best["max_depth"], min_split=best["min_split"], min_leaf=best["min_leaf"], max_features=rule)
+    model = fr.fit_forest(train, ENTITY, "event", "time", features, params)
     grid = _grid_times(test)
     scored = cut_lineage(fr.predict(model, test, grid, keep=[ENTITY, "event", "time", "wd_group"]))
     out = _metric_rows(spark, scored, train, test, grid, "all")
@@ -260,15 +264,29 @@ def survival_forest_study(spark: SparkSession, data_dir: str) -> DataFrame:
     for g in groups:
         gtrain = train.where(F.col("wd_group") == g)
         gtest = test.where(F.col("wd_group") == g)
-        gmodel = fr.fit_forest(gtrain, ENTITY, "event", "time", features, DEFAULT)
+        gmodel = fr.fit_forest(gtrain, ENTITY, "event", "time", features, params)
         ggrid = _grid_times(gtest)
         gscored = cut_lineage(fr.predict(gmodel, gtest, ggrid, keep=[ENTITY, "event", "time", "wd_group"]))
         out = out.unionByName(_metric_rows(spark, gscored, gtrain, gtest, ggrid, f"wd_received_{g}"))
-    return out
+    settings = {
+        "search_c_index": best["mean_c_index"], "max_depth": best["max_depth"], "min_split": best["min_split"],
+        "min_leaf": best["min_leaf"], "features_per_split": fr.n_candidates(rule, len(features)),
+    }
+    found = [("all", name, None, None if value is None else float(value)) for name, value in settings.items()]
+    out = out.unionByName(spark.createDataFrame(found, "group string, metric string, t double, value double"))
+    importance = feature_importance(model, test).unpivot("feature", ["importance_mean", "importance_std"], "metric", "value")
+    out = out.withColumn("feature", F.lit(None).cast("string"))
+    out = out.unionByName(importance.withColumns({"group": F.lit("all"), "t": F.lit(None).cast("double")}))
+    return out.select("group", "metric", "feature", "t", "value")
 
 
 def align_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test panel rows with the forest's survival at their period in place of the logit's.
+    """Test panel rows with the forest's survival at their period in place of the logit's."""
+    return aligned_rows(spark, data_dir).select(ENTITY, PERIOD, EVENT, "survival")
+
+
+def aligned_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Panel rows of the test policies with their discount receipt and the forest's survival.
 
     Each panel row (policy, period) of a test policy takes the forest curve at
     time = period; rows without a curve value are dropped, so both models are
@@ -276,14 +294,14 @@ def align_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows, features, model = _fit(spark, data_dir)
     test = rows.where(F.col("split") == "test")
-    panel = imputed_survival_panel(spark, data_dir).select(ENTITY, F.col(PERIOD).cast("double").alias("t"), EVENT)
+    panel = imputed_survival_panel(spark, data_dir).select(ENTITY, F.col(PERIOD).cast("double").alias("t"), EVENT, "wd_received")
     times = sorted({float(r[0]) for r in panel.select("t").distinct().collect() if r[0] is not None})
     scored = fr.predict(model, test, times, keep=[ENTITY])
     curves = scored.select(ENTITY, F.posexplode("survival").alias("_i", "survival")).select(
         ENTITY, F.element_at(F.array(*[F.lit(x) for x in times]), F.col("_i") + 1).alias("t"), "survival"
     )
     out = panel.join(curves, [ENTITY, "t"], "inner").where(F.col("survival").isNotNull())
-    return out.select(ENTITY, F.col("t").cast("int").alias(PERIOD), EVENT, "survival")
+    return out.select(ENTITY, F.col("t").cast("int").alias(PERIOD), EVENT, "wd_received", "survival")
 
 
 # ---------------------------------------------------------------- parameter search
