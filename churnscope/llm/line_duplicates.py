@@ -150,23 +150,37 @@ def repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 20) -> Da
     return out.withColumn("kept", kept).select("doc_id", "line", "text_key", "n_chars", "class_id", "first_doc", "first_line", "kept")
 
 
-def without_repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 20) -> DataFrame:
+def without_lines(docs: DataFrame, column: str) -> DataFrame:
+    """``docs`` without the lines whose numbers the array ``column`` lists, and without that column.
+
+    ``n_chars``, if there, follows the new text. Where the array is null, the row stays as it is.
+    """
+    left = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains(column, i))
+    out = docs.withColumn("text", F.when(F.col(column).isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
+    if "n_chars" in docs.columns:
+        out = out.withColumn("n_chars", F.when(F.col(column).isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long")))
+    return out.drop(column)
+
+
+def without_repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 20, put_off: str | None = None) -> DataFrame:
     """``docs`` with every repeated line cut out of its text but where it appears first.
 
-    A document that is mostly repeated lines is a copy of others, not one with boilerplate: it stays
-    whole, for deduplication of documents to judge. ``n_chars``, if there, follows the new text.
-    All columns and rows of ``docs`` stay.
+    A document that is mostly repeated lines may be a copy of another: it stays whole, for
+    deduplication of documents to judge. With ``put_off``, a new column of that name lists the
+    repeated lines of such documents (null for others), so that ``without_lines`` can cut them from
+    those that turn out to be no copies. ``n_chars``, if there, follows the new text. All columns
+    and rows of ``docs`` stay.
     """
     lines = repeated_lines(docs, edits, least_chars)
     chars = lines.groupBy("doc_id", "text_key").agg(
         F.sum("n_chars").alias("all_chars"), F.sum(F.when(~F.col("kept"), F.col("n_chars"))).alias("cut_chars"),
-        F.collect_set(F.when(~F.col("kept"), F.col("line"))).alias("_cut"),
+        F.collect_set(F.when(~F.col("kept"), F.col("line"))).alias("lines"),
+    )
+    part = F.expr("2 * cut_chars < all_chars")
+    cut = chars.where("cut_chars > 0" if put_off else part).select(
+        F.xxhash64("doc_id", "text_key").alias("_row"), F.when(part, F.col("lines")).alias("_cut"), F.when(~part, F.col("lines")).alias("_put_off")
     )
-    cut = chars.where("2 * cut_chars < all_chars").select(F.xxhash64("doc_id", "text_key").alias("_row"), "_cut")
     row = F.xxhash64(F.col("doc_id").cast("long"), F.xxhash64(text_or_empty()))
-    left = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_cut", i))
-    text = F.when(F.col("_cut").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
-    out = docs.withColumn("_row", row).join(broadcast_if_small(stored(cut, "cut-lines")), "_row", "left").withColumn("text", text)
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("_cut").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long")))
-    return out.select(docs.columns)
+    out = docs.withColumn("_row", row).join(broadcast_if_small(stored(cut, "cut-lines")), "_row", "left")
+    late = [F.col("_put_off").alias(put_off)] if put_off else []
+    return without_lines(out.select(*docs.columns, "_cut", *late), "_cut")

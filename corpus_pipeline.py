@@ -13,6 +13,9 @@ from churnscope.llm import contamination, jobs, line_duplicates, near_duplicates
 from churnscope.llm.common import read_table, stored
 from churnscope.llm.tokens import tokenizer_path
 
+#: Lists the repeated lines of documents that stay whole until near duplicates are removed.
+REPEATED = "repeated_lines"
+
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the lexicon doesn't reject. It is learned from the labels of ``sf_dir``."""
@@ -21,15 +24,19 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the lines that others had before them."""
-    return line_duplicates.without_repeated_lines(docs)
+    """All documents, without the lines that others had before them.
+
+    Possible copies stay whole until they are judged; their repeated lines are listed in a column.
+    """
+    return line_duplicates.without_repeated_lines(docs, put_off=REPEATED)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near duplicates."""
+    """The document with the smallest doc_id of each group of near duplicates, now without any repeated line."""
     groups = near_duplicates.near_duplicates(docs)
     copies = stored(groups.where("not kept").select("doc_id").distinct(), "copies")
-    return docs.dropDuplicates(["doc_id", "text"]).join(copies, "doc_id", "left_anti").select(docs.columns)
+    left = docs.dropDuplicates(["doc_id", "text"]).join(copies, "doc_id", "left_anti").select(docs.columns)
+    return line_duplicates.without_lines(left, REPEATED)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import corpus_pipeline
 from churnscope.llm import line_duplicates as ld
 
 
@@ -69,3 +70,16 @@ def test_boilerplate_goes_and_copies_stay_whole(spark):
     got = {r["doc_id"]: r["text"] for r in ld.without_repeated_lines(docs).collect()}
     assert got == {0: f"{own[0]}\n{footer}", 1: own[1], 2: own[2], 3: own[0], 4: None}
     assert ld.without_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_repeated_passages_go_from_documents_that_are_no_copies(spark):
+    """Document 1 is mostly a passage of document 0 but no copy of it; document 2 is one."""
+    rng = random.Random(8)
+    words = lambda n: " ".join("".join(rng.choice("abcdefghijklm") for _ in range(6)) for _ in range(n))
+    passage, long_text, own = words(60), words(400), words(20)
+    rows = [(0, f"{passage}\n{long_text}", 1), (1, f"{passage}\n{own}", 1), (2, f"{passage}\n{long_text}", 1), (3, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    cut = corpus_pipeline.cut_repeated_lines(spark, docs, "")
+    got = corpus_pipeline.keep_one_of_each_group(spark, cut, "")
+    assert got.columns == docs.columns
+    assert {r["doc_id"]: (r["text"], r["n_chars"]) for r in got.collect()} == {0: (rows[0][1], 1), 1: (own, len(own)), 3: (None, None)}
