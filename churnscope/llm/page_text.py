@@ -2,7 +2,7 @@
 
 Every block-level subtree outside the article is hashed and counted over the pages of its host. One
 that recurs on many pages belongs to the site's template and is deleted, as are elements whose tag or
-class name says that they are no running text. The article's own text is never judged by recurrence:
+class name says that they are no running text, unless they hold an article. The article's own text is never judged by recurrence:
 pages may well share paragraphs.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
-from typing import NamedTuple
+from dataclasses import dataclass
 
 import pyarrow as pa
 import xxhash
@@ -22,12 +22,14 @@ from churnscope.llm.common import broadcast_if_small, stored, text_or_empty
 
 #: A subtree on so many different pages of a host is part of its template.
 TEMPLATE_PAGES = 5
-# Elements that never hold the main text, and words in class, id or role that say the same.
+# Elements that hold no main text of their own, and whole names in class, id or role that say the same.
 DROPPED_TAGS = frozenset("head script style noscript template nav footer aside form button select iframe svg canvas dialog menu".split())
 DROPPED_NAMES = re.compile(
-    r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|"
-    r"sidebar|side|menu|nav\w*|breadcrumbs?|footer|header|masthead|comments?|replies|respond|share|social|related|widget)(?:$|[\s_-])"
+    r"(?i)(?<!\S)(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|"
+    r"sidebar|side|menu|nav\w*|breadcrumbs?|footer|comments?|replies|respond|share|social|related|widget)(?!\S)"
 )
+# In an article, these hold its headline.
+HEADER_NAMES = re.compile(r"(?i)(?<!\S)(?:header|masthead)(?!\S)")
 ARTICLE_TAGS = frozenset(("article", "main"))
 # Elements that start a text block of their own.
 BLOCK_TAGS = frozenset(
@@ -40,15 +42,18 @@ _NAMES = re.compile(r"(?i)\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([
 _RAW_END = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in ("script", "style", "textarea", "title")}
 
 
-class Element(NamedTuple):
+@dataclass(slots=True, eq=False)
+class Element:
     tag: str
     start: int
-    dropped: bool
     article: bool
+    above: Element | None
+    dropped: bool  # by its own tag and names; whether it holds an article is known at the page's end
+    holds_article: bool = False
 
 
 def _walk(page: str) -> Iterator[tuple[str, int, int, Element | None]]:
-    """Text runs ("text"), line breaks ("space"), element ends ("end") and block borders ("block") in page order.
+    """Text runs ("text"), line breaks ("space"), element starts ("start") and ends ("end") and block borders ("block") in page order.
 
     Unclosed elements end with the element around them, and an open p with the next block.
     """
@@ -83,9 +88,14 @@ def _walk(page: str) -> Iterator[tuple[str, int, int, Element | None]]:
         above = stack[-1] if stack else None
         article = tag in ARTICLE_TAGS or bool(above and above.article)
         names = " ".join(filter(None, (x for found in _NAMES.findall(match[3]) for x in found))) if "=" in match[3] else ""
-        dropped = bool(above and above.dropped) or tag in DROPPED_TAGS or (tag == "header" and not article)
-        dropped = dropped or (tag not in ARTICLE_TAGS and tag not in ("html", "body") and bool(names) and bool(DROPPED_NAMES.search(names)))
-        stack.append(Element(tag, match.start(), dropped, article))
+        dropped = tag in DROPPED_TAGS or (tag == "header" and not article)
+        if names and not dropped and tag not in ARTICLE_TAGS and tag not in ("html", "body"):
+            dropped = bool(DROPPED_NAMES.search(names) or (not article and HEADER_NAMES.search(names)))
+        stack.append(Element(tag, match.start(), article, above, dropped))
+        yield "start", match.start(), at, stack[-1]
+        if tag in ARTICLE_TAGS:
+            while above and not above.holds_article:
+                above.holds_article, above = True, above.above
         if tag in _RAW_END:
             close = _RAW_END[tag].search(page, at)
             at = close.start() if close else size
@@ -108,19 +118,21 @@ def subtree_hashes(page: str) -> list[int]:
 
 def main_text(page: str, templates: frozenset[int] = frozenset()) -> str:
     """Blocks of the page without dropped elements and template subtrees, one to a line."""
-    runs, cuts, blocks, block = [], [], [], []
+    elements, runs, cuts, blocks, block = [], [], [], [], []
     for kind, start, end, element in _walk(page):
-        if kind in ("text", "space") and not (element and element.dropped):
-            runs.append((start, page[start:end] if kind == "text" else " "))
-        elif kind == "block":
-            runs.append((start, None))
+        if kind == "start":
+            elements.append(element)
+        elif kind in ("text", "space", "block"):
+            runs.append((kind, start, end, element))
         elif kind == "end" and templates and element.tag in BLOCK_TAGS and not element.article:
             if xxhash.xxh3_64_intdigest(page[start:end].encode("utf-8", "surrogatepass")) - (1 << 63) in templates:
                 cuts.append((start, end))
-    for start, text in [*runs, (len(page), None)]:
-        if text is not None:
-            if not any(a <= start < b for a, b in cuts):
-                block.append(text)
+    for element in elements:  # those around an element come before it
+        element.dropped = bool(element.above and element.above.dropped) or (element.dropped and not element.holds_article)
+    for kind, start, end, element in [*runs, ("block", len(page), len(page), None)]:
+        if kind != "block":
+            if not (element and element.dropped) and not any(a <= start < b for a, b in cuts):
+                block.append(page[start:end] if kind == "text" else " ")
         elif block:
             blocks.append(" ".join(html.unescape("".join(block)).split()))
             block = []

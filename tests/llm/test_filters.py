@@ -52,6 +52,13 @@ def test_site_templates_are_removed(spark):
     assert texts == [*((i, own(i)) for i in range(6)), (6, f"Our site since 1999\n{own(6)}"), (7, ""), (7, "plain <3 text")]
 
 
+def test_wrappers_of_the_article_stay():
+    article = "<article><div class='article-header'><h1>Headline</h1></div><div class='header'>By us</div><p>Text</p><div class='comments'>Nice!</div></article>"
+    for wrapper in ("div class='content has-sidebar'", "div class='no-comments'", "div id=sidebar", "div role='side'", "form"):
+        page = f"<body><div class='header'>Site</div><{wrapper}>{article}</{wrapper.split()[0]}><div class='sidebar'>More</div>"
+        assert page_text.main_text(page) == "Headline\nBy us\nText"
+
+
 def test_surrogates_keep_kind_format_and_identity(spark):
     """All people, numbers and addresses here are made up for the test."""
     rows = [
