@@ -1,7 +1,7 @@
 """Main text of web pages: what remains when the templates of each site are taken out.
 
 Every block-level subtree outside the article is hashed and counted over the pages of its host. One
-that recurs on many pages belongs to the site's template and is deleted, as are elements whose tag or
+that recurs on a good part of them belongs to the site's template and is deleted, as are elements whose tag or
 class name says that they are no running text, unless they hold an article. The article's own text is never judged by recurrence:
 pages may well share paragraphs.
 """
@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from churnscope.llm.common import broadcast_if_small, stored, text_or_empty
 
-#: A subtree on so many different pages of a host is part of its template.
+#: A subtree on so many different pages of a host, and on this share of them, is part of its template.
 TEMPLATE_PAGES = 5
+TEMPLATE_SHARE = 0.25
 # Elements that hold no main text of their own, and whole names in class, id or role that say the same.
 DROPPED_TAGS = frozenset("head script style noscript template nav footer aside form button select iframe svg canvas dialog menu".split())
 DROPPED_NAMES = re.compile(
@@ -143,7 +144,7 @@ def _host(url: str):
     return F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^(?:[A-Za-z][\w+.-]*:)?//([^/?#]*)", 1))
 
 
-def extracted_pages(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame:
+def extracted_pages(pages: DataFrame, template_pages: int = TEMPLATE_PAGES, template_share: float = TEMPLATE_SHARE) -> DataFrame:
     """page_id, url and the main text of every row of ``pages`` (page_id, url, html).
 
     Pages without a host are taken as one site. Equal pages count once as evidence for a template.
@@ -156,13 +157,18 @@ def extracted_pages(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> D
             out = []
             for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 own = xxhash.xxh3_64_intdigest(page.encode("utf-8", "surrogatepass")) - (1 << 63)
-                out += [(host, subtree, own) for subtree in subtree_hashes(page)]
+                out += [(host, subtree, own) for subtree in (None, *subtree_hashes(page))]  # null stands for the page itself
             columns = list(zip(*out)) or [[], [], []]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.int64()))], ["host", "subtree", "page"])
 
     seen = rows.select("host", "html").mapInArrow(outline, "host string, subtree long, page long").distinct()
     recurring = seen.groupBy("host", "subtree").agg(F.count("*").alias("pages")).where(F.col("pages") >= template_pages)
-    templates = stored(recurring.groupBy("host").agg(F.collect_list("subtree").alias("templates")), "templates")
+    hosts = recurring.groupBy("host").agg(
+        F.max(F.when(F.col("subtree").isNull(), F.col("pages"))).alias("all_pages"),
+        F.collect_list(F.when(F.col("subtree").isNotNull(), F.struct("subtree", "pages"))).alias("found"),
+    )
+    common = F.filter("found", lambda f: f["pages"] >= template_share * F.col("all_pages"))
+    templates = stored(hosts.select("host", F.transform(common, lambda f: f["subtree"]).alias("templates")).where(F.size("templates") > 0), "templates")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, frozenset[int]] = {}

@@ -59,6 +59,16 @@ def test_wrappers_of_the_article_stay():
         assert page_text.main_text(page) == "Headline\nBy us\nText"
 
 
+def test_blocks_that_few_pages_of_a_large_host_share_stay(spark):
+    """Pages without an article element: all have the same first line, six of forty the same heading and paragraph."""
+    shared = "<h2>Opening hours</h2><p>Ask at the desk.</p>"
+    page = lambda i: f"<body><div>All about our town</div><h1>Place {i}</h1>{shared if i < 6 else ''}<p>Own text {i}</p>"
+    rows = [(i, f"https://a.example/{i}", page(i)) for i in range(40)]
+    got = page_text.extracted_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    own = lambda i: f"Place {i}\n" + ("Opening hours\nAsk at the desk.\n" if i < 6 else "") + f"Own text {i}"
+    assert {r["page_id"]: r["text"] for r in got} == {i: own(i) for i in range(40)}
+
+
 def test_surrogates_keep_kind_format_and_identity(spark):
     """All people, numbers and addresses here are made up for the test."""
     rows = [
