@@ -1,6 +1,7 @@
 """Surrogates for personal data: each entity becomes another of its kind, the same one everywhere.
 
-Entities are found by pattern. A surrogate is made from a keyed hash of the entity: digits become
+Entities are found by pattern: names by their title, and then wherever else the same document has
+them without one. A surrogate is made from a keyed hash of the entity: digits become
 digits, letters become letters of the same script, and names follow the gender of their title. The
 marks and capitals of each mention are kept, so that one entity written in two ways gets one
 surrogate written in those two ways. Surrogates that two entities share, or that are the name of
@@ -18,7 +19,8 @@ from churnscope.session import cut_lineage
 FEMALE_TITLES = "Mrs|Ms|Miss|Madam|Frau|Madame|Mme|Mademoiselle|Mlle|Señora|Sra|Señorita|Srta|Doña|г-жа|Госпожа"
 MALE_TITLES = "Mr|Mister|Sir|Herr|Herrn|Monsieur|Señor|Don|г-н|Господин"
 NEUTRAL_TITLES = "Dr|Prof|Professor|Mx"
-_NAME = r"\p{Lu}[\p{L}'’-]+"
+# A capitalised word; the s of a genitive is no part of it.
+_NAME = r"(?:\p{Lu}\p{L}+|\p{Lu}(?=['’-]\p{L}))(?:['’-](?!s(?!\p{L}))\p{L}+)*"
 # Patterns of each kind; where several match, the first is taken.
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w+-]++(?:\.[\w+-]++)*+@[\w-]++(?:\.[\w-]++)++",
@@ -32,6 +34,7 @@ PATTERNS = {
     "name": rf"(?<![\p{{L}}])(?:{FEMALE_TITLES}|{MALE_TITLES}|{NEUTRAL_TITLES})\.?[ ]{_NAME}(?:[ ]{_NAME})?",
 }
 ANY_ENTITY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
+ANY_NAME = rf"(?<![\p{{L}}]){_NAME}"
 # Syllables of made-up names by script, and the endings that mark gender there.
 SYLLABLES = {
     "latin": "ba be bi da de do fa fe ga ka ke la le li lo ma me mi na ne no pa ra re ri ro sa se si ta te ti to va ve vi",
@@ -161,6 +164,28 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
         known = cut_lineage(left.withColumn("surrogate", made))
 
 
+def _cased_like(mention: Column, surrogate: Column) -> Column:
+    upper = (F.upper(mention) == mention) & (F.length(mention) > 1)
+    return F.when(upper, F.upper(surrogate)).otherwise(surrogate)
+
+
+def _untitled_replaced(piece: Column, names: Column) -> Column:
+    """text: ``piece`` with the surrogates of ``names`` (a map) for its capitalised words; n: how many names that were."""
+    words, between = F.regexp_extract_all(piece, F.lit(ANY_NAME), F.lit(0)), F.split(piece, ANY_NAME, -1)
+    known = F.transform(words, lambda word: F.struct(word.alias("word"), F.try_element_at(names, F.initcap(word)).alias("surrogate")))
+    start = F.struct(F.element_at(between, 1).alias("text"), F.lit(0).alias("n"), F.lit(False).alias("named"))
+    # Each word with what follows it; names with only a space between them are one mention.
+    steps = F.zip_with(known, F.slice(between, F.lit(2), F.size(between)), lambda w, after: F.struct(w.alias("w"), after.alias("after")))
+
+    def step(done: Column, item: Column) -> Column:
+        word, surrogate = item["w"]["word"], item["w"]["surrogate"]
+        named = surrogate.isNotNull()
+        text = F.concat(done["text"], F.when(named, _cased_like(word, surrogate)).otherwise(word), item["after"])
+        return F.struct(text.alias("text"), (done["n"] + (named & ~done["named"]).cast("int")).alias("n"), (named & (item["after"] == " ")).alias("named"))
+
+    return F.aggregate(steps, start, step, lambda done: F.struct(done["text"].alias("text"), done["n"].alias("n")))
+
+
 def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     """doc_id, text and n_entities of every row of ``docs`` (doc_id, text), personal data replaced.
 
@@ -183,15 +208,19 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     plain = F.when(F.col("kind") == "name", F.initcap(mention)).otherwise(_plain(F.col("kind"), mention))
     atoms = stored(atoms.select("text_key", "place", "word", title.alias("title"), F.col("atom.kind").alias("kind"), mention.alias("mention"), plain.alias("plain")), "entities")
     table = surrogate_table(atoms, key)
-    upper = (F.upper("mention") == F.col("mention")) & (F.length("mention") > 1)
-    name = F.when(upper, F.upper("surrogate")).otherwise(F.col("surrogate"))
-    written = F.when(F.col("kind").isin("female", "male", "surname"), name).otherwise(_written_like(F.col("mention"), F.col("surrogate")))
+    is_name = F.col("kind").isin("female", "male", "surname")
+    written = F.when(is_name, _cased_like(F.col("mention"), F.col("surrogate"))).otherwise(_written_like(F.col("mention"), F.col("surrogate")))
     spelled = atoms.join(table, ["kind", "plain"]).select("text_key", "place", "word", F.concat("title", written).alias("written"))
     in_order = F.array_sort(F.collect_list(F.struct("place", "word", "written")))
-    lists = stored(spelled.groupBy("text_key").agg(in_order.alias("written")), "surrogates")
-    pieces = F.split("text", ANY_ENTITY, -1)
+    # A word that is both given name and surname in a document is taken as at its first mention.
+    names = atoms.where(is_name).join(table, ["kind", "plain"]).groupBy("text_key", "plain").agg(F.min_by("surrogate", F.struct("place", "word")).alias("surrogate"))
+    names = names.groupBy("text_key").agg(F.map_from_entries(F.collect_list(F.struct("plain", "surrogate"))).alias("names"))
+    lists = stored(spelled.groupBy("text_key").agg(in_order.alias("written")).join(names, "text_key", "left"), "surrogates")
+    plain_piece = lambda piece: F.struct(piece.alias("text"), F.lit(0).alias("n"))
+    pieces = F.transform(F.split("text", ANY_ENTITY, -1), lambda piece: F.when(F.col("names").isNull(), plain_piece(piece)).otherwise(_untitled_replaced(piece, F.col("names"))))
     at_place = lambda i: F.array_join(F.transform(F.filter("written", lambda w: w["place"] == i), lambda w: w["written"]), " ")
-    text = F.array_join(F.transform(pieces, lambda piece, i: F.concat(piece, at_place(i))), "")
-    n = F.coalesce(F.size(F.array_distinct(F.transform("written", lambda w: w["place"]))), F.lit(0))
-    out = rows.join(broadcast_if_small(lists), "text_key", "left")
+    text = F.array_join(F.transform("pieces", lambda piece, i: F.concat(piece["text"], at_place(i))), "")
+    untitled = F.aggregate("pieces", F.lit(0), lambda total, piece: total + piece["n"])
+    n = F.size(F.array_distinct(F.transform("written", lambda w: w["place"]))) + untitled
+    out = rows.join(broadcast_if_small(lists), "text_key", "left").withColumn("pieces", F.when(F.col("written").isNotNull(), pieces))
     return out.select("doc_id", F.when(F.col("written").isNull(), F.col("text")).otherwise(text).alias("text"), F.when(F.col("written").isNull(), 0).otherwise(n).alias("n_entities"))

@@ -86,3 +86,15 @@ def test_surrogates_keep_kind_format_and_identity(spark):
     assert mail.lower() in two.lower() and name in two and card in two.replace("-", "")
     assert sum(sum(divmod(int(d) * (1 + (i % 2)), 10)) for i, d in enumerate(reversed(card))) % 10 == 0
     assert all(0 < int(part) < 256 for part in two.split("; ")[4].split("."))
+
+
+def test_untitled_mentions_of_a_found_name_are_replaced(spark):
+    """All people here are made up for the test."""
+    rows = [(1, "Kowalska's day: Mrs. Anna Kowalska wrote. Kowalska said, and KOWALSKA left. Anna Kowalska (Anna) met Peter."), (2, "Kowalska stays, Mr. O'Hara's dog too; O'Hara barks.")]
+    got = {r["doc_id"]: r for r in surrogates.with_surrogates(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
+    given, surname = got[1]["text"].split("Mrs. ")[1].split()[:2]
+    assert not {given, surname} & {"Anna", "Kowalska"}
+    assert got[1]["text"] == rows[0][1].replace("Kowalska", surname).replace("KOWALSKA", surname.upper()).replace("Anna", given)
+    other = got[2]["text"].split("Mr. ")[1].split("'s")[0]
+    assert got[2]["text"] == f"Kowalska stays, Mr. {other}'s dog too; {other} barks." and other != "O'Hara"
+    assert (got[1]["n_entities"], got[2]["n_entities"]) == (6, 2)
