@@ -52,7 +52,8 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, width: int = 5, similar
 
     Returns doc_id, item_id, first_word (where the most similar window starts, from 0), n_words and
     similarity, one row for each document and item. Rows without text match nothing; repeated rows
-    are one. Rows without a doc_id or item_id count as one document or item whose id is null.
+    are one. An item of fewer than ``width`` words only matches a document of just these words: inside
+    longer texts, so few words often stand by chance. Rows without a doc_id or item_id count as one document or item whose id is null.
     """
     item_words = items.select("item_id", words_of(text_or_empty()).alias("words")).where(F.size("words") > 0)
     known = item_words.select("item_id", F.size("words").alias("n_words"), shingles_of(F.col("words"), width).alias("shingles"))
