@@ -62,7 +62,7 @@ def _held_out():
 
 def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of all documents with its class of equal and nearly equal lines."""
-    return line_duplicates.repeated_lines(read_table(spark, folder, "documents")).drop("text_key")
+    return line_duplicates.repeated_lines(read_table(spark, folder, "documents"), short_copies=True).drop("text_key")
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -86,11 +86,12 @@ def _lines(docs: DataFrame) -> DataFrame:
     return rows.withColumn("node", F.xxhash64("words"))
 
 
-def repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 20) -> DataFrame:
+def repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 20, short_copies: bool = False) -> DataFrame:
     """Classes of equal and nearly equal lines, one row for each line of ``docs`` (doc_id, text).
 
     Lines of at least ``least_chars`` characters belong together if they are within ``edits`` edits,
-    directly or over other lines; shorter ones are classes of their own. Returns doc_id, line (from
+    directly or over other lines. Shorter ones are in a class with their exact copies; each counts as a
+    first appearance unless ``short_copies`` is set. Returns doc_id, line (from
     0), text_key, n_chars, class_id, first_doc and first_line (where the class appears first, by
     doc_id and line) and kept, which is false for every later appearance. A null text is one empty
     line. Lines are told apart by 64-bit hashes; other columns are ignored.
@@ -139,7 +140,7 @@ def repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 20) -> Da
         return (F.abs(F.col(f"{one}.size") - F.col(f"{two}.size")) <= edits) & (differing <= 4 * edits)
 
     groups = broadcast_if_small(linked_groups(members, confirm, facts, possible))
-    short = F.length("words") < least_chars
+    short = F.lit(False) if short_copies else F.length("words") < least_chars
     own = stored(lines.select("doc_id", "text_key", "line", F.length("words").alias("n_chars"), "node", short.alias("short")), "line-keys")
     own = own.join(groups, "node", "left").withColumn("class_id", F.coalesce("label", "node")).drop("label", "node")
     first = own.where("not short").groupBy("class_id").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("times"))

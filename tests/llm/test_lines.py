@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
+from churnscope.llm import jobs
 from churnscope.llm import line_duplicates as ld
 
 
@@ -83,3 +84,9 @@ def test_repeated_passages_go_from_documents_that_are_no_copies(spark):
     got = corpus_pipeline.keep_one_of_each_group(spark, cut, "")
     assert got.columns == docs.columns
     assert {r["doc_id"]: (r["text"], r["n_chars"]) for r in got.collect()} == {0: (rows[0][1], 1), 1: (own, len(own)), 3: (None, None)}
+
+
+def test_copies_of_short_lines_name_their_first_appearance(spark, tmp_path):
+    spark.createDataFrame([(1, "Short.\nOther"), (2, "Short!\nShort."), (3, "Short.")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {(r["doc_id"], r["line"]): (r["first_doc"], r["first_line"], r["kept"]) for r in jobs.repeated_document_lines(spark, str(tmp_path)).collect()}
+    assert got == {(1, 0): (1, 0, True), (1, 1): (1, 1, True), (2, 0): (2, 0, True), (2, 1): (1, 0, False), (3, 0): (1, 0, False)}
