@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
 import posixpath
 import uuid
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,3 +45,19 @@ BROADCAST_KEYS = 2_000_000
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
     """``keys``, marked for broadcast if its counted rows stay under the limit."""
     return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+
+
+def releasing(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``work`` on a task's batches, which gives unused memory back to the system at the end.
+
+    A Python worker outlives its task; what it keeps would add up beside the next stages' memory.
+    """
+
+    def run(batches: Iterator) -> Iterator:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+        if trim:
+            trim(0)
+
+    return run

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.llm import (
-    contamination, line_duplicates, near_duplicates, packing, page_text, sharding, surrogates, token_files, toxicity,
+    contamination, line_duplicates, near_duplicates, packing, page_text, repeated_passages, sharding, surrogates, token_files, toxicity,
 )
 from churnscope.llm.common import new_folder, read_table
 from churnscope.llm.tokens import tokenizer_path
@@ -69,3 +69,10 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Deal all documents into 24 shards of equal row counts in a reproducible random order."""
     placed = sharding.shuffled_shards(read_table(spark, folder, "documents"), SHARDS)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def repeated_passage_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats passages of 100 bytes that stand earlier, and a hash of the rest."""
+    found = repeated_passages.repeated_passages(read_table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnscope.llm.common import broadcast_if_small, stored, text_or_empty
+from churnscope.llm.common import broadcast_if_small, releasing, stored, text_or_empty
 from churnscope.llm.linking import linked_groups, shared_buckets
 from churnscope.llm.shingles import mixed
 
@@ -113,7 +113,7 @@ def repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 20, short
                 seen.clear()
             yield pa.RecordBatch.from_arrays([pa.array(buckets, pa.int64()), pa.array(nodes, pa.int64())], ["bucket", "node"])
 
-    members = shared_buckets(stored(long_lines.select("node", "words").mapInArrow(index, "bucket long, node long"), "line-index"))
+    members = shared_buckets(stored(long_lines.select("node", "words").mapInArrow(releasing(index), "bucket long, node long"), "line-index"))
     wanted = broadcast_if_small(members.select("node").distinct())
     texts = stored(long_lines.select("node", "words").join(wanted, "node", "left_semi").dropDuplicates(["node"]), "lines")
 
@@ -124,7 +124,7 @@ def repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 20, short
                 yield batch.select([0, 1]).filter(pa.array(near, pa.bool_()))
 
         side = lambda name: texts.select(F.col("node").alias(name), F.col("words").alias(f"words_{name}"))
-        return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "words_a", "words_b").mapInArrow(compare, "a long, b long")
+        return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "words_a", "words_b").mapInArrow(releasing(compare), "a long, b long")
 
 
     def describe(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,7 +133,7 @@ def repeated_lines(docs: DataFrame, edits: int = 2, least_chars: int = 20, short
             found = [pa.array([len(w) for w in words], pa.int64()), pa.array([odd_pairs(w) for w in words], pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays([batch.column(0), *found], ["node", "size", "odd"])
 
-    facts = stored(texts.mapInArrow(describe, "node long, size long, odd array<long>").select("node", F.struct("size", "odd").alias("fact")), "facts")
+    facts = stored(texts.mapInArrow(releasing(describe), "node long, size long, odd array<long>").select("node", F.struct("size", "odd").alias("fact")), "facts")
 
     def possible(one: str, two: str) -> Column:
         differing = F.aggregate(F.zip_with(f"{one}.odd", f"{two}.odd", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, bits: n + bits)

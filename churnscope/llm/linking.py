@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnscope.llm.common import stored
+from churnscope.llm.common import releasing, stored
 from churnscope.operators.pairwise import connected_components
 
 #: Pivots tried in each bucket and turn, after the first turn's single one.
@@ -78,7 +78,7 @@ def _joined(links: DataFrame | None, found: DataFrame, groups: DataFrame | None,
     links = found if links is None else links.unionByName(found)
     if new or groups is None:
         few = links.count() <= TASK_LINKS
-        groups = stored(links.coalesce(1).mapInPandas(_groups_of, "node long, label long"), "groups") if few else connected_components(
+        groups = stored(links.coalesce(1).mapInPandas(releasing(_groups_of), "node long, label long"), "groups") if few else connected_components(
             links.select(F.col("a").alias("src"), F.col("b").alias("dst"))
         )
     return links, groups

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnscope.llm.common import broadcast_if_small, stored, text_or_empty
+from churnscope.llm.common import broadcast_if_small, releasing, stored, text_or_empty
 from churnscope.llm.linking import linked_groups, shared_buckets
 from churnscope.llm.shingles import mixed, shingle_set
 
@@ -108,7 +108,7 @@ def _signatures(docs: DataFrame, width: int) -> DataFrame:
             if out:
                 yield pa.RecordBatch.from_arrays([batch.column(0), *columns], schema.replace(",", "").split()[::2])
 
-    return stored(docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).mapInArrow(sign, schema), "signatures")
+    return stored(docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).mapInArrow(releasing(sign), schema), "signatures")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -126,7 +126,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) ->
             yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
 
     both = pairs.join(text("a"), "a").join(text("b"), "b").select("a", "b", "text_a", "text_b")
-    return both.mapInArrow(compare, "a long, b long")
+    return both.mapInArrow(releasing(compare), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

@@ -17,18 +17,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnscope.llm.common import stored, text_or_empty
-from churnscope.llm.tokens import batches_of, encoder
+from churnscope.llm.common import releasing, stored, text_or_empty
+from churnscope.llm.tokens import KNOWN_WORDS, batches_of, encoder
 
 #: About as many pieces are packed together.
 GROUP_PIECES = 2048
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 2) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 2, most_known: int = KNOWN_WORDS) -> DataFrame:
     """Cut every encoded document into pieces of at most ``capacity`` ids; only the first may be shorter.
 
     A null or empty text is one piece holding the end id. Repeated rows give repeated pieces.
+    Each worker remembers the ids of up to ``most_known`` words, which take about 130 bytes each.
     """
     end = np.array([end_id], "<u4").tobytes()
 
@@ -37,7 +38,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 2
             doc_ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             for at, some in batches_of(texts):
                 out = []
-                for doc_id, raw in zip(doc_ids[at:], encoder(tokenizer).encode(some)):
+                for doc_id, raw in zip(doc_ids[at:], encoder(tokenizer, most_known).encode(some)):
                     raw += end
                     n = len(raw) // 4
                     begins = [0, *range(n % capacity or capacity, n, capacity)]
@@ -48,7 +49,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 2
                     ["doc_id", "piece", "start", "length", "ids_crc32"],
                 )
 
-    return docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(cut, PIECE_SCHEMA)
+    return docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(releasing(cut), PIECE_SCHEMA)
 
 
 def least_bins(lengths: np.ndarray, capacity: int) -> int:

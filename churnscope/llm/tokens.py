@@ -8,6 +8,8 @@ import re
 import numpy as np
 
 BYTE_BPE = "byte_bpe_50k.json"
+#: Pieces whose ids a worker remembers, at about 130 bytes each.
+KNOWN_WORDS = 1 << 20
 # Unicode white space, and the letters up to U+024F.
 _SPACE = r"\t-\r \x85\xa0  -     　"
 _LETTER = r"A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-ɏ"
@@ -32,11 +34,11 @@ class PieceEncoder:
     distinct piece. The memory is emptied when it holds ``most_pieces``.
     """
 
-    def __init__(self, path: str, most_pieces: int = 1 << 20):
+    def __init__(self, path: str, most_pieces: int = KNOWN_WORDS):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.marks = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.most_pieces = most_pieces
         self.ids: dict[str, bytes] = {}
 
@@ -44,23 +46,26 @@ class PieceEncoder:
         known = self.ids
         if len(known) > self.most_pieces:
             known.clear()
-        cut = [_PIECES.findall(text) for text in texts]
+        # A text that spells out a special token is encoded whole, as its pieces don't show the token.
+        marked = {i: self.tokenizer.encode(t, add_special_tokens=False).ids for i, t in enumerate(texts) if any(m in t for m in self.marks)}
+        cut = [() if i in marked else _PIECES.findall(text) for i, text in enumerate(texts)]
         new = list({piece for pieces in cut for piece in pieces if piece not in known})
         if new:
             encoded = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
             raw = np.array(encoded.ids, "<u4").tobytes()
             ends = (np.searchsorted(np.array(encoded.word_ids, np.int64), np.arange(len(new) + 1)) * 4).tolist()
             known.update((piece, raw[ends[i] : ends[i + 1]]) for i, piece in enumerate(new))
-        return [b"".join([known[piece] for piece in pieces]) for pieces in cut]
+        return [np.array(marked[i], "<u4").tobytes() if i in marked else b"".join([known[piece] for piece in pieces]) for i, pieces in enumerate(cut)]
 
 
 _encoders: dict[str, PieceEncoder] = {}
 
 
-def encoder(path: str) -> PieceEncoder:
+def encoder(path: str, most_pieces: int = KNOWN_WORDS) -> PieceEncoder:
     """One encoder per worker process and file, shared by its tasks."""
     if path not in _encoders:
         _encoders[path] = PieceEncoder(path)
+    _encoders[path].most_pieces = most_pieces
     return _encoders[path]
 
 

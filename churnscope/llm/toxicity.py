@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnscope.llm.common import broadcast_if_small, stored, text_or_empty
+from churnscope.llm.common import broadcast_if_small, releasing, stored, text_or_empty
 
 # Cyrillic, Greek and other letters, and the Latin ones that they look like.
 LOOK_ALIKES = {
@@ -88,7 +88,7 @@ def _weighed(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
             weights = [matched_weight(text.as_py(), matcher) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(weights, pa.float64())], [first, "weight"])
 
-    return texts.mapInArrow(weigh, f"{first} long, weight double")
+    return texts.mapInArrow(releasing(weigh), f"{first} long, weight double")
 
 
 def learn_lexicon(docs: DataFrame, labels: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS) -> Lexicon:
@@ -112,7 +112,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, exceptions: tuple[str, ...
             found = [(mark, word) for mark, text in zip(*(c.to_pylist() for c in batch.columns)) for word in set(folded(text).split())]
             yield pa.RecordBatch.from_arrays([pa.array([m for m, _ in found], pa.int64()), pa.array([w for _, w in found], pa.string())], ["toxic", "word"])
 
-    counts = texts.mapInArrow(words, "toxic long, word string").where(F.length("word") >= SHORTEST_TERM)
+    counts = texts.mapInArrow(releasing(words), "toxic long, word string").where(F.length("word") >= SHORTEST_TERM)
     vocabulary = counts.groupBy("word").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
     begins = F.transform(F.sequence(F.lit(SHORTEST_TERM), F.length("word")), lambda n: F.substring("word", F.lit(1), n))
     terms = stored(vocabulary.select(F.explode(begins).alias("term"), "bad", "good").groupBy("term").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")), "terms")

@@ -13,14 +13,13 @@ from tokenizers import Tokenizer
 from churnscope.llm import packing, sharding, token_files, tokens
 
 ODD_TEXTS = [
-    "Don't  stop,\n\nit's 3.14!  ", "mixéd Имя abcдеж 　 x\x1cy", "!'sab 'tis ''re", "", " ", "\n", "日本語 text 123abc", "a" * 5000, "<|endoftext|>", "²x ½y",
+    "Don't  stop,\n\nit's 3.14!  ", "mixéd Имя abcдеж 　 x\x1cy", "!'sab 'tis ''re", "", " ", "\n", "日本語 text 123abc", "a" * 5000, "<|endoftext|>", "one <|endoftext|> two", "²x ½y",
 ]
 
 
 @pytest.fixture(scope="module")
 def library():
     found = Tokenizer.from_file(tokens.tokenizer_path())
-    found.encode_special_tokens = True
     return lambda text: found.encode(text, add_special_tokens=False).ids
 
 
@@ -29,7 +28,6 @@ def library():
 def test_cached_encoding_equals_the_library(texts):
     found = tokens.encoder(tokens.tokenizer_path())
     for text, raw in zip(texts, found.encode(texts)):
-        found.tokenizer.encode_special_tokens = True
         assert np.frombuffer(raw, "<u4").tolist() == found.tokenizer.encode(text, add_special_tokens=False).ids
 
 
