@@ -13,6 +13,8 @@ from churnscope.llm import contamination, jobs, line_duplicates, near_duplicates
 from churnscope.llm.common import read_table, stored
 from churnscope.llm.tokens import tokenizer_path
 
+#: Words whose token ids a worker remembers; few, as the other stages' memory stays beside it.
+KNOWN_WORDS = 200_000
 #: Lists the repeated lines of documents that stay whole until near duplicates are removed.
 REPEATED = "repeated_lines"
 
@@ -48,7 +50,7 @@ def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The place of every piece of every document in the training sequences."""
-    pieces = packing.token_pieces(docs, tokenizer_path(), jobs.SEQUENCE_TOKENS, jobs.SEQUENCE_END)
+    pieces = packing.token_pieces(docs, tokenizer_path(), jobs.SEQUENCE_TOKENS, jobs.SEQUENCE_END, KNOWN_WORDS)
     return packing.pack(pieces, jobs.SEQUENCE_TOKENS)
 
 
