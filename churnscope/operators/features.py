@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -66,13 +67,15 @@ def fit_levels(df: DataFrame, cols: list[str]) -> dict[str, list]:
 def one_hot(df: DataFrame, levels: dict[str, list], drop_levels: dict[str, object] | None = None) -> DataFrame:
     """One 0/1 column per level; null gives zeros; the named base levels get no column."""
     drop_levels = drop_levels or {}
-    out = df
+    named: dict[str, list[tuple[str, object]]] = {}
     for c, values in levels.items():
         for v in values:
-            if c in drop_levels and v == drop_levels[c]:
-                continue
-            out = out.withColumn(dummy_name(c, v), F.col(c).eqNullSafe(F.lit(v)).cast("int"))
-    return out
+            if c not in drop_levels or v != drop_levels[c]:
+                named.setdefault(dummy_name(c, v), []).append((c, v))
+    shared = {name: pairs for name, pairs in named.items() if len(pairs) > 1}
+    if shared:
+        raise ValueError(f"levels that need the same column name: {shared}")
+    return df.withColumns({name: F.col(c).eqNullSafe(F.lit(v)).cast("int") for name, [(c, v)] in named.items()})
 
 
 # The levels that always have a column, in the order the report shows them; other levels follow sorted.
@@ -182,10 +185,34 @@ def recombine_regimes(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.withColumns({c: F.col(c) + F.col(f"WD_{c}") for c in cols}).drop(*[f"WD_{c}" for c in cols])
 
 
+class DesignRecord(NamedTuple):
+    """How a design was made: the dummies of each encoded column with their levels, and the columns split by treatment."""
+
+    dummies: dict[str, dict[str, object]]
+    split: list[str]
+
+
+def decode_dummies(record: DesignRecord, col: str, none: object = None) -> Column:
+    """The level of ``col`` whose dummy is 1, the first if several are; ``none`` if no dummy is."""
+    found = [F.when(F.col(name) == 1, F.lit(level)) for name, level in record.dummies[col].items()]
+    return F.coalesce(*found, F.lit(none))
+
+
+def decode_design(design: DataFrame, record: DesignRecord) -> DataFrame:
+    """Add what the panel said before encoding: each dummy column's level as ``decoded_<col>``, and split columns whole."""
+    out = recombine_regimes(design, record.split)
+    return out.withColumns({f"decoded_{col}": decode_dummies(record, col) for col in record.dummies})
+
+
 def person_period_design(imputed: DataFrame, scale_cols: tuple[str, ...] = ("car_value",)) -> tuple[DataFrame, list[str]]:
+    """The rows and feature names of ``recorded_design``."""
+    return recorded_design(imputed, scale_cols)[:2]
+
+
+def recorded_design(imputed: DataFrame, scale_cols: tuple[str, ...] = ("car_value",)) -> tuple[DataFrame, list[str], DesignRecord]:
     """The discrete-time design: period dummies, discount depth and regime-split covariates.
 
-    Returns (rows, feature names). Rows keep the policy key, line number, period,
+    Returns rows, feature names, and the record from which the rows can be decoded. Rows keep the policy key, line number, period,
     event and treatment; the input is already one row per policy period, so no
     rows are added. Levels of the period, fuel and channel dummies are fitted
     from the data; base levels anders, Other and cluster 0 get no column.
@@ -211,7 +238,9 @@ def person_period_design(imputed: DataFrame, scale_cols: tuple[str, ...] = ("car
     period_terms = [dummy_name(PERIOD, p) for p in levels[PERIOD]]
     features = period_terms + ["discount_depth"] + covariates + [f"WD_{c}" for c in covariates]
     keep = [ROW_ID, ENTITY, PERIOD, EVENT, "wd_received"] + features
-    return df.select(*keep), features
+    encoded = {PERIOD: levels[PERIOD], "fuel_type": fuels, "sales_channel": channels}
+    dummies = {col: {dummy_name(col, level): level for level in found} for col, found in encoded.items()}
+    return df.select(*keep), features, DesignRecord(dummies, covariates)
 
 
 def hierarchical_design(raw: DataFrame, labels: DataFrame, manifest: DataFrame) -> DataFrame:

@@ -53,9 +53,12 @@ GRID_LEAF = [2, 5, 6, 10, 20, 30]
 GRID_FEATURES = ["sqrt", "log2", None]
 
 
-def forest_input(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
-    """One row per policy: features, event, time, discount group and split."""
-    snap = sn.terminal_snapshot(imputed_survival_panel(spark, data_dir))
+def forest_input(spark: SparkSession, data_dir: str, panel: DataFrame | None = None) -> tuple[DataFrame, list[str]]:
+    """One row per policy: features, event, time, discount group and split.
+
+    ``panel`` may hold the imputed survival panel, if it is there already.
+    """
+    snap = sn.terminal_snapshot(imputed_survival_panel(spark, data_dir) if panel is None else panel)
     snap = snap.where(~F.coalesce((F.col(PERIOD) == 3) & (F.col("wd_received") == 1), F.lit(False)))
     levels = fit_levels(snap, ["fuel_type", "sales_channel"])
     snap = one_hot(snap, levels)
@@ -77,8 +80,8 @@ def _grid_times(test: DataFrame) -> list[float]:
     return [float(x) for x in np.linspace(0.0, float(tmax), 6)[:-1]]
 
 
-def _fit(spark, data_dir, params: fr.ForestParams = DEFAULT):
-    rows, features = forest_input(spark, data_dir)
+def _fit(spark, data_dir, params: fr.ForestParams = DEFAULT, panel: DataFrame | None = None):
+    rows, features = forest_input(spark, data_dir, panel)
     train = rows.where(F.col("split") == "train")
     model = fr.fit_forest(train, ENTITY, "event", "time", features, params)
     return rows, features, model
@@ -285,16 +288,17 @@ def align_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return aligned_rows(spark, data_dir).select(ENTITY, PERIOD, EVENT, "survival")
 
 
-def aligned_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def aligned_rows(spark: SparkSession, data_dir: str, panel: DataFrame | None = None) -> DataFrame:
     """Panel rows of the test policies with their discount receipt and the forest's survival.
 
     Each panel row (policy, period) of a test policy takes the forest curve at
     time = period; rows without a curve value are dropped, so both models are
     scored on the same rows.
     """
-    rows, features, model = _fit(spark, data_dir)
+    panel = imputed_survival_panel(spark, data_dir) if panel is None else panel
+    rows, features, model = _fit(spark, data_dir, panel=panel)
     test = rows.where(F.col("split") == "test")
-    panel = imputed_survival_panel(spark, data_dir).select(ENTITY, F.col(PERIOD).cast("double").alias("t"), EVENT, "wd_received")
+    panel = panel.select(ENTITY, F.col(PERIOD).cast("double").alias("t"), EVENT, "wd_received")
     times = sorted({float(r[0]) for r in panel.select("t").distinct().collect() if r[0] is not None})
     scored = fr.predict(model, test, times, keep=[ENTITY])
     curves = scored.select(ENTITY, F.posexplode("survival").alias("_i", "survival")).select(

@@ -15,8 +15,10 @@ from churnscope.operators import segments_io as sio
 from churnscope.operators import snapshots as sn
 from churnscope.operators import splits as sp
 from churnscope.schema import ENTITY, PANEL_SCHEMA, PERIOD, ROW_ID
-from churnscope.session import published_path
+from churnscope.session import cut_lineage, published_path
+from churnscope.sources.delimited import read_text, write_sorted_text
 from churnscope.sources.tables import read_table, write_manifest
+from churnscope.sources.versions import publish
 
 PANEL_OUT = PANEL_SCHEMA.fieldNames()
 
@@ -66,6 +68,21 @@ def impute_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(ROW_ID, ENTITY, PERIOD, F.col("cluster").cast("int"), "initial_price", "log_total_premium")
 
 
+def export_survival_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The survival panel with imputed log premiums and segments, handed over to other studies as sorted text.
+
+    The text is a published table: each run replaces it. The result is what the text gives back.
+    """
+    order = [ENTITY, PERIOD, ROW_ID]
+    panel = imputed_survival_panel(spark, data_dir)
+    kept = [c for c in panel.columns if c not in ("total_premium", "initial_price", "log_total_premium", "cluster")]
+    names = [*kept[: kept.index("premium_supplementary_coverages") + 1], "total_premium", *kept[kept.index("premium_supplementary_coverages") + 1 :]]
+    rows = panel.withColumns({"total_premium": F.col("log_total_premium"), "cluster": F.col("cluster").cast("int")})
+    rows = cut_lineage(rows.select(ROW_ID, *[c for c in names if c != ROW_ID], "cluster"))
+    folder = publish(rows, published_path(spark, data_dir, "survival_panel_text"), lambda df, path: write_sorted_text(df, path, order))
+    return read_text(spark, folder, rows.schema)
+
+
 def postcode_features(spark: SparkSession, data_dir: str, digits: int = 2) -> DataFrame:
     """Shortened numeric postcode area and single digits of every raw row."""
     raw = _raw(spark, data_dir)
@@ -228,16 +245,18 @@ def survival_curve_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_panel_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current state of the panel after the whole change feed, applied as a batch."""
-    from churnscope.sources.deliveries import merge_panel_deliveries as merge
+    """Publish the panel table as of the extract, fold the whole change feed into it, and return its rows."""
+    from churnscope.sources.deliveries import current_rows, fold, start_state
 
-    return merge(_raw(spark, data_dir), read_table(spark, data_dir, "panel_deliveries"))
+    state = fold(start_state(_raw(spark, data_dir)), read_table(spark, data_dir, "panel_deliveries"))
+    return current_rows(spark.read.parquet(publish(state, published_path(spark, data_dir, "merged_panel"))))
 
 
 def stream_panel_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current state of the panel, with the change feed read as a restartable stream."""
-    from churnscope.streaming.deliveries import current_panel, run_delivery_stream
+    """Keep the panel table current from the change feed read as a restartable stream, and return its rows."""
+    from churnscope.streaming.deliveries import PanelTable
 
-    work = published_path(spark, data_dir, "delivery_stream")
-    run_delivery_stream(spark, data_dir, work, glob="panel_deliveries.parquet")
-    return current_panel(spark, _raw(spark, data_dir), work)
+    table = PanelTable(spark, published_path(spark, data_dir, "streamed_panel"))
+    table.start(_raw(spark, data_dir))
+    table.follow(data_dir, glob="panel_deliveries.parquet")
+    return table.rows()

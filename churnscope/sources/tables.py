@@ -1,4 +1,4 @@
-"""Scans and sinks: Parquet tables by name, delimited text, and the split manifest."""
+"""Scans and sinks: Parquet tables by name, and the split manifest."""
 
 from __future__ import annotations
 
@@ -56,27 +56,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, sep: str = ",") -> DataFrame:
-    """Read delimited text with a header; types are inferred only when no schema is given."""
-    reader = spark.read.option("header", True).option("sep", sep)
-    if schema is None:
-        reader = reader.option("inferSchema", True)
-    else:
-        reader = reader.schema(schema)
-    return reader.csv(path)
-
-
-def scan_columns(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read only the named columns of a Parquet table; the scan prunes the rest."""
-    return spark.read.parquet(path).select(*columns)
-
-
-def sink_csv(df: DataFrame, path: str, columns: list[str] | None = None) -> None:
-    """Write rows as delimited text with a header, replacing an earlier run."""
-    out = df.select(*columns) if columns else df
-    out.write.mode("overwrite").option("header", True).csv(path)
-
-
 def write_manifest(split: DataFrame, path: str) -> DataFrame:
     """Save a (policy, split) manifest partitioned by split and return it re-read.
 

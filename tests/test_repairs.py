@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from churnscope.functions.scalar import shorten_postcode
 from churnscope.operators import metrics, reports
 from churnscope.operators.features import one_hot_categories
-from churnscope.schema import DELIVERY_SCHEMA
-from churnscope.sources.deliveries import latest_rows
-from churnscope.streaming.deliveries import current_panel
 
 
 def test_postcodes_that_only_java_reads_as_numbers_are_unparsable(spark):
@@ -41,10 +38,3 @@ def test_auc_is_null_where_censoring_leaves_no_weight(spark):
     grid = spark.createDataFrame(rows, "event boolean, time double, risk double, t double")
     got = {r["t"]: r["auc"] for r in metrics.dynamic_auc(grid, [(1.0, 0.5), (3.0, 0.0)], [(1.0, 0.75), (3.0, 0.5)]).collect()}
     assert got[1.6] == pytest.approx(1.0) and got[3.2] is None
-
-
-def test_reading_the_change_feed_leaves_its_schema_alone(spark, data_root, tmp_path):
-    panel = spark.read.parquet(f"{data_root}/sf0.001/policy_years.parquet")
-    names = DELIVERY_SCHEMA.fieldNames()
-    counts = {current_panel(spark, panel, str(tmp_path)).count() for _ in range(4)}
-    assert DELIVERY_SCHEMA.fieldNames() == names and counts == {latest_rows(panel).count()}
