@@ -28,8 +28,6 @@ TRIGGER = 32
 PIECE_BYTES, PARSED_BYTES = 1 << 20, 1 << 24
 #: Phrases around one trigger whose suffixes are sorted together; bytes sorted at a time.
 MOST_PHRASES, SORTED_BYTES = 2000, 1 << 20
-#: Positions in documents that may be broadcast, in bytes.
-BROADCAST_BYTES = 1 << 25
 
 _FACTOR = 0x9E3779B97F4A7C15
 _AT = ["doc", "version", "start"]
@@ -126,10 +124,7 @@ def repeated_passages(docs: DataFrame, length: int = PASSAGE) -> DataFrame:
 
 
 def _with_marks(texts: DataFrame, marks: DataFrame, how: str) -> DataFrame:
-    """Join positions to their texts; the texts are shuffled only if the positions are many."""
-    marks = stored(marks, "marks")
-    size = marks.agg(F.sum(F.size("marks") * 24 + 64)).first()[0] or 0
-    return texts.join(F.broadcast(marks) if size <= BROADCAST_BYTES else marks, ["doc", "version"], how)
+    return texts.join(stored(marks, "marks").hint("merge"), ["doc", "version"], how)
 
 
 def _parser(length: int):

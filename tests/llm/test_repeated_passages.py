@@ -57,7 +57,7 @@ def check(spark, rows, length):
 @pytest.mark.parametrize("length", [100, 40])
 def test_equals_plain_search(spark, monkeypatch, small, length):
     if small:
-        for name, value in {"PIECE_BYTES": 1000, "PARSED_BYTES": 3000, "MOST_PHRASES": 3, "SORTED_BYTES": 2000, "BROADCAST_BYTES": 0}.items():
+        for name, value in {"PIECE_BYTES": 1000, "PARSED_BYTES": 3000, "MOST_PHRASES": 3, "SORTED_BYTES": 2000}.items():
             monkeypatch.setattr(module, name, value)
     check(spark, corpus(), length)
 
