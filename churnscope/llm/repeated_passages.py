@@ -28,6 +28,8 @@ TRIGGER = 32
 PIECE_BYTES, PARSED_BYTES = 1 << 20, 1 << 24
 #: Phrases around one trigger whose suffixes are sorted together; bytes sorted at a time.
 MOST_PHRASES, SORTED_BYTES = 2000, 1 << 20
+#: Positions in documents that may be broadcast, in bytes.
+BROADCAST_BYTES = 1 << 26
 
 _FACTOR = 0x9E3779B97F4A7C15
 _AT = ["doc", "version", "start"]
@@ -76,6 +78,16 @@ def phrases(data: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.ndarra
     return starts, counts, hashes[at[starts]]
 
 
+def joined_runs(doc: np.ndarray, version: np.ndarray, start: np.ndarray, count: np.ndarray) -> list[pa.Array]:
+    """Runs of repeated strings, those that follow each other as one; the last two columns are null."""
+    order = np.lexsort((start, version, doc))
+    doc, version, start, count = (v[order] for v in (doc, version, start, count))
+    joins = (doc[1:] == doc[:-1]) & (version[1:] == version[:-1]) & (start[1:] == start[:-1] + count[:-1])
+    at = np.flatnonzero(np.append(True, ~joins)[: len(doc)])
+    count = np.add.reduceat(count, at) if len(at) else count
+    return [pa.array(v) for v in (doc[at], version[at], start[at].astype(np.int32), count.astype(np.int32))] + [pa.nulls(len(at), pa.int64())] * 2
+
+
 def repeated_passages(docs: DataFrame, length: int = PASSAGE) -> DataFrame:
     """Every text of ``docs`` (doc_id, text) with the bytes that repeat something before them.
 
@@ -95,12 +107,14 @@ def repeated_passages(docs: DataFrame, length: int = PASSAGE) -> DataFrame:
 
     # The dictionary: only triggers that occur again matter, and distinct phrases only if they share one.
     fresh = parse.where("gram is not null")
-    again = fresh.groupBy("gram").agg(F.count("*").alias("n"), (F.min("phrase") != F.max("phrase")).alias("edge")).where("n > 1").drop("n")
+    again = fresh.groupBy("gram").count().where("count > 1").select("gram")
     order = Window.partitionBy("gram", "phrase").orderBy(*_AT)
     seen = fresh.join(broadcast_if_small(stored(again, "triggers")), "gram").withColumn("rank", F.rank().over(order))
-    seen = stored(seen.where("rank > 1 or edge"), "phrases")
+    seen = stored(seen, "phrases")
     runs.append(seen.where("rank > 1").select(*_AT, "count"))
-    edges = seen.where("rank = 1").select("gram", *_AT, "count").distinct()
+    first = seen.where("rank = 1")
+    differ = first.groupBy("gram").agg((F.min("phrase") != F.max("phrase")).alias("differ")).where("differ").select("gram")
+    edges = first.join(broadcast_if_small(stored(differ, "edge-triggers")), "gram").select("gram", *_AT, "count").distinct()
 
     # Many phrases around one trigger are sorted in several parts.
     crowded = edges.groupBy("gram").count().where(F.col("count") > MOST_PHRASES)
@@ -124,7 +138,10 @@ def repeated_passages(docs: DataFrame, length: int = PASSAGE) -> DataFrame:
 
 
 def _with_marks(texts: DataFrame, marks: DataFrame, how: str) -> DataFrame:
-    return texts.join(stored(marks, "marks").hint("merge"), ["doc", "version"], how)
+    """Join positions to their texts; the texts are shuffled only if the positions are too many to broadcast."""
+    marks = stored(marks, "marks")
+    size = marks.agg(F.sum(F.size("marks") * 24 + 64)).first()[0] or 0
+    return texts.join(F.broadcast(marks) if size <= BROADCAST_BYTES else marks, ["doc", "version"], how)
 
 
 def _parser(length: int):
@@ -139,13 +156,7 @@ def _parser(length: int):
         first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
         later = (doc != doc[first]) | (version != version[first]) | (start != start[first])
         yield pa.RecordBatch.from_arrays([pa.array(v[new]) for v in (doc, version, start, count, gram, phrase)], names)
-        if later.any():
-            order = np.lexsort((start[later], version[later], doc[later]))
-            doc, version, start, count = (v[later][order] for v in (doc, version, start, count))
-            joins = (doc[1:] == doc[:-1]) & (version[1:] == version[:-1]) & (start[1:] == start[:-1] + count[:-1])
-            at = np.flatnonzero(np.append(True, ~joins))
-            none = pa.nulls(len(at), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(v) for v in (doc[at], version[at], start[at], np.add.reduceat(count, at).astype(np.int32))] + [none, none], names)
+        yield pa.RecordBatch.from_arrays(joined_runs(doc[later], version[later], start[later], count[later]), names)
 
     def parsed(pieces: list[tuple[int, int, int, bytes]]) -> tuple:
         docs, versions, offsets, texts = zip(*pieces)
@@ -209,7 +220,7 @@ def _suffix_sorter(length: int):
     """
     names = [c.split()[0] for c in _REPEATS.split(", ")]
 
-    def compared(rows: list[tuple]) -> pa.RecordBatch:
+    def compared(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
         _, _, parts, doc, version, start, texts = zip(*rows)
         parts, doc, version, start = np.array(parts), np.array(doc, np.int64), np.array(version, np.int32), np.array(start, np.int64)
         sizes = np.array([len(t) for t in texts])
@@ -224,12 +235,14 @@ def _suffix_sorter(length: int):
         order = order[np.argsort(strings[order].view(f"V{length}").ravel(), kind="stable")]
         own, at, strings = own[order], at[order], strings[order]
         repeats = np.append(False, (strings[1:] == strings[:-1]).all(axis=1))
-        asked = repeats | (parts[own] > 1)
-        own, at, repeats, strings = own[asked], at[asked], repeats[asked], strings[asked]
-        hashes = [0 if known else xxhash.xxh3_128_intdigest(s.tobytes()) for known, s in zip(repeats, strings)]
-        halves = [np.array([h >> shift & (2**64 - 1) for h in hashes], np.uint64).view(np.int64) for shift in (64, 0)]
-        columns = [doc[own], version[own], at.astype(np.int32), np.ones(len(own), np.int32)]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns] + [pa.array(h, mask=repeats) for h in halves], names)
+        yield pa.RecordBatch.from_arrays([*joined_runs(doc[own[repeats]], version[own[repeats]], at[repeats], np.ones(repeats.sum(), np.int64))], names)
+        asked = ~repeats & (parts[own] > 1)
+        if asked.any():
+            own, at = own[asked], at[asked]
+            hashes = [xxhash.xxh3_128_intdigest(s.tobytes()) for s in strings[asked]]
+            halves = [np.array([h >> shift & (2**64 - 1) for h in hashes], np.uint64).view(np.int64) for shift in (64, 0)]
+            columns = [doc[own], version[own], at.astype(np.int32), np.ones(len(own), np.int32), *halves]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
@@ -238,12 +251,12 @@ def _suffix_sorter(length: int):
                 if rows and row[:-1] == rows[-1][:-1]:
                     continue  # read from a repeated row
                 if size >= SORTED_BYTES and row[:2] != rows[-1][:2]:
-                    yield compared(rows)
+                    yield from compared(rows)
                     rows, size = [], 0
                 rows.append(row)
                 size += len(row[-1])
         if rows:
-            yield compared(rows)
+            yield from compared(rows)
 
     return sort
 
