@@ -1,6 +1,8 @@
-"""Exact all-pairs distance statistics without materialising pairs.
+"""Exact distance statistics without materialising pairs.
 
-Rows are hashed into B equal blocks. Every row is copied to the B tiles
+Statistics of neighbours (counts and links within a radius) divide space into cells: only rows near a
+common border meet, and far cells are never compared. Sums over all pairs use hashed blocks instead:
+rows are hashed into B equal blocks. Every row is copied to the B tiles
 (i, j), i <= j, that involve its block, and one pandas task per tile compares
 the rows of block i with those of block j in numpy chunks. Tasks emit only
 per-row summaries (distance sums per cluster, neighbour counts, a spanning
@@ -12,6 +14,7 @@ these statistics are by definition; the block size bounds each task's memory.
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -36,6 +39,107 @@ def tiled(rows: DataFrame, blocks: int) -> DataFrame:
     return out.withColumn("_lo", F.least("_blk", "_j")).withColumn("_hi", F.greatest("_blk", "_j")).drop("_j")
 
 
+# ---------------------------------------------------------------- cells of space
+
+#: Rows that the division of space is fitted on, at most; every row is then dealt by it.
+CELL_SAMPLE = 50_000
+
+
+class Cells(NamedTuple):
+    """A binary division of space: per inner node the feature, the cut and both children; a negative child is cell ~child."""
+
+    feature: list[int]
+    cut: list[float]
+    children: list[tuple[int, int]]
+    count: int
+
+
+def divide_space(sample: np.ndarray, reach: float, most: int) -> Cells:
+    """Cut space until no cell holds more than ``most`` rows of ``sample``.
+
+    A gap wider than ``reach`` is cut first, as nothing within reach lies across it; else the
+    feature that varies most is cut in the middle. Equal rows stay together.
+    """
+    feature, cut, children, cells = [], [], [], 0
+
+    def divide(rows: np.ndarray) -> int:
+        nonlocal cells
+        best = None
+        if len(rows) > most:
+            ordered = np.sort(rows, axis=0)
+            gaps = np.diff(ordered, axis=0)
+            share = np.minimum(np.arange(1, len(rows)), np.arange(len(rows) - 1, 0, -1))
+            wide = np.where(gaps > reach, share[:, None], 0)
+            if wide.max() > len(rows) // 100:
+                at, f = np.unravel_index(wide.argmax(), wide.shape)
+                best = f, (ordered[at, f] + ordered[at + 1, f]) / 2
+            else:
+                for f in np.argsort(-rows.std(axis=0)):
+                    steps = np.flatnonzero(gaps[:, f] > 0)
+                    if len(steps):
+                        at = steps[np.abs(steps - len(rows) // 2).argmin()]
+                        best = f, ordered[at, f]
+                        break
+        if best is None:
+            cells += 1
+            return ~(cells - 1)
+        node = len(feature)
+        feature.append(int(best[0]))
+        cut.append(float(best[1]))
+        children.append((0, 0))
+        low = rows[:, best[0]] <= best[1]
+        children[node] = divide(rows[low]), divide(rows[~low])
+        return node
+
+    divide(sample)
+    return Cells(feature, cut, children, cells)
+
+
+def near_cells(points: np.ndarray, cells: Cells, reach: float):
+    """For each cell with points within ``reach``: its number, those points, and which of them lie inside it."""
+    limit = reach * reach * (1 + 1e-9)
+    waiting = [(0 if cells.feature else ~0, np.arange(len(points)), np.zeros(points.shape), np.ones(len(points), bool))]
+    while waiting:
+        node, rows, gap, inside = waiting.pop()
+        if node < 0:
+            yield ~node, rows, inside
+            continue
+        f, over = cells.feature[node], points[rows, cells.feature[node]] - cells.cut[node]
+        for child, beyond, own in zip(cells.children[node], (np.maximum(over, 0), np.maximum(-over, 0)), (over <= 0, over > 0)):
+            further = gap.copy()
+            further[:, f] = np.maximum(gap[:, f], beyond**2)
+            near = further.sum(axis=1) <= limit
+            if near.any():
+                waiting.append((child, rows[near], further[near], (inside & own)[near]))
+
+
+def near_tiles(rows: DataFrame, features: list[str], reach: float, block_rows: int) -> DataFrame:
+    """Deal rows into tiles of two neighbouring cells of space, so that all pairs within ``reach`` meet in one tile.
+
+    A row is in the tile of its own cell, and in those with every other cell that it is near to.
+    Adds ``_lo``, ``_hi`` and ``_blk`` as ``tiled`` does.
+    """
+    total = rows.count()
+    share = min(1.0, CELL_SAMPLE / max(total, 1))
+    chosen = rows if share == 1 else rows.where(F.pmod(F.xxhash64(F.lit("cells"), ENTITY), F.lit(1 << 30)) < int(share * (1 << 30)))
+    sample = chosen.select(features).toPandas().to_numpy(np.float64)
+    cells = divide_space(sample, reach, max(int(block_rows * share), 1))
+
+    def deal(batches):
+        for pdf in batches:
+            points = pdf[features].to_numpy(np.float64)
+            home = np.zeros(len(pdf), np.int64)
+            met = list(near_cells(points, cells, reach))
+            for cell, own, inside in met:
+                home[own[inside]] = cell
+            for cell, own, _ in met:
+                part = pdf.iloc[own]
+                yield part.assign(_blk=home[own], _lo=np.minimum(home[own], cell), _hi=np.maximum(home[own], cell))
+
+    tile = [T.StructField(name, T.LongType()) for name in ("_blk", "_lo", "_hi")]
+    return rows.mapInPandas(deal, T.StructType([*rows.schema.fields, *tile]))
+
+
 def _sq_dist(a: np.ndarray, b: np.ndarray, a2: np.ndarray, b2: np.ndarray) -> np.ndarray:
     d = a2[:, None] + b2[None, :] - 2.0 * (a @ b.T)
     return np.maximum(d, 0.0)
@@ -130,25 +234,26 @@ _LINK_SCHEMA = T.StructType(
 )
 
 
-def neighbour_counts(rows: DataFrame, features: list[str], eps: float, blocks: int) -> DataFrame:
-    """Rows within distance eps of each row, itself included."""
+def neighbour_counts(rows: DataFrame, features: list[str], eps: float, block_rows: int) -> DataFrame:
+    """Weight ``_w`` of the rows within distance eps of each row, its own included."""
 
     def per_tile(pdf: pd.DataFrame) -> pd.DataFrame:
         left, right, same = _sides(pdf)
         a = left[features].to_numpy(np.float64)
         b = right[features].to_numpy(np.float64)
         a2, b2 = np.sum(a * a, axis=1), np.sum(b * b, axis=1)
-        ca = np.zeros(len(a), dtype=np.int64)
-        cb = np.zeros(len(b), dtype=np.int64)
+        wa, wb = left["_w"].to_numpy(np.float64), right["_w"].to_numpy(np.float64)
+        ca, cb = np.zeros(len(a)), np.zeros(len(b))
         for s in range(0, len(a), CHUNK):
             w = _within(a[s : s + CHUNK], b, a2[s : s + CHUNK], b2, eps)
-            ca[s : s + CHUNK] += w.sum(axis=1)
-            cb += w.sum(axis=0)
+            ca[s : s + CHUNK] += w @ wb
+            cb += wa[s : s + CHUNK] @ w
         if same:
-            return pd.DataFrame({ENTITY: left[ENTITY], "n": ca})
-        return pd.DataFrame({ENTITY: pd.concat([left[ENTITY], right[ENTITY]], ignore_index=True), "n": np.concatenate([ca, cb])})
+            return pd.DataFrame({ENTITY: left[ENTITY], "n": ca.astype(np.int64)})
+        both = np.concatenate([ca, cb]).astype(np.int64)
+        return pd.DataFrame({ENTITY: pd.concat([left[ENTITY], right[ENTITY]], ignore_index=True), "n": both})
 
-    counts = tiled(rows, blocks).groupBy("_lo", "_hi").applyInPandas(per_tile, _COUNT_SCHEMA)
+    counts = near_tiles(rows, features, eps, block_rows).groupBy("_lo", "_hi").applyInPandas(per_tile, _COUNT_SCHEMA)
     return counts.groupBy(ENTITY).agg(F.sum("n").alias("n"))
 
 
@@ -161,7 +266,7 @@ def _find(parent: np.ndarray, x: np.ndarray) -> np.ndarray:
         r = nxt
 
 
-def core_links(rows: DataFrame, features: list[str], eps: float, blocks: int) -> DataFrame:
+def core_links(rows: DataFrame, features: list[str], eps: float, block_rows: int) -> DataFrame:
     """Per tile, a spanning forest of core rows linked within eps (kind 'core': each
     core row points to its tile component's smallest key) and, for each non-core
     row, one core row within eps (kind 'border'). ``rows`` carries ``is_core``."""
@@ -208,7 +313,7 @@ def core_links(rows: DataFrame, features: list[str], eps: float, blocks: int) ->
         out_kind += ["border"] * len(b)
         return pd.DataFrame({ENTITY: pd.Series(out_key, dtype=object), "to": pd.Series(out_to, dtype=object), "kind": pd.Series(out_kind, dtype=object)})
 
-    return tiled(rows, blocks).groupBy("_lo", "_hi").applyInPandas(per_tile, _LINK_SCHEMA)
+    return near_tiles(rows, features, eps, block_rows).groupBy("_lo", "_hi").applyInPandas(per_tile, _LINK_SCHEMA)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

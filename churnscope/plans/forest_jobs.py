@@ -403,58 +403,49 @@ def _concordance(event: np.ndarray, time: np.ndarray, risk: np.ndarray, tol: flo
 
 
 def _scores_by_forest(folded: DataFrame, features, edges, settings, depths, splits, n_trees: int) -> list[tuple]:
-    """(setting number, depth and split positions, concordance): each task grows and scores one forest on broadcast rows."""
-    spark = folded.sparkSession
+    """(setting number, depth and split positions, concordance): each task grows and scores one forest on its copy of the rows."""
     times = sorted(float(r[0]) for r in folded.select("time").distinct().collect())
     table = fr.prepare_rows(folded, ENTITY, features, edges, times, "event", "time")
     held = folded.select(F.col(ENTITY).cast("string").alias("key"), "fold", F.col("time").cast("double"))
-    pdf = table.join(held, "key").toPandas()
+    table = cut_lineage(table.join(held, "key").drop("key"))
     p, n_bins = len(features), max(len(e) for e in edges) + 2
-    shared = spark.sparkContext.broadcast({
-        "bins": fr._bins_of(pdf, p).astype(np.int16), "h": pdf["_h"].to_numpy(np.int64), "ti": pdf["_ti"].to_numpy(np.int64),
-        "e": pdf["_e"].to_numpy(np.float64), "fold": pdf["fold"].to_numpy(np.int64), "time": pdf["time"].to_numpy(np.float64),
-    })
     caps = [fr.MAX_DEPTH_CAP if d is None else d for d in depths]
 
-    def score(batches):
-        rows = shared.value
-        for batch in batches:
-            for number in batch["id"].tolist():
-                leaf, rule, k = settings[number]
-                params = fr.ForestParams(n_trees=n_trees, max_depth=None, min_split=2, min_leaf=leaf, max_features=rule, seed=42)
-                train, test = rows["fold"] != k, rows["fold"] == k
-                bins, h, ti, e = (rows[name][train] for name in ("bins", "h", "ti", "e"))
-                happened = np.bincount(ti, e, len(times)) > 0
-                total = np.zeros((len(depths), len(splits), int(test.sum())))
-                for tree in range(n_trees):
-                    w = fr.bootstrap_weights(h, tree, params.seed)
-                    drawn = w > 0
-                    nodes, _ = fr.grow_subtree(tree, 1, 0, bins[drawn], ti[drawn], e[drawn], w[drawn], params, n_bins, len(times), p)
-                    risk = fr.node_values(nodes[5], nodes[6], times, happened, [])[1]
-                    total += _pruned_sums(nodes, risk, rows["bins"][test], caps, splits)
-                event, time = rows["e"][test] == 1, rows["time"][test]
-                yield pd.DataFrame(
-                    [(number, d, s, _concordance(event, time, total[d, s] / n_trees)) for d in range(len(depths)) for s in range(len(splits))],
-                    columns=["id", "depth_ix", "split_ix", "c_index"],
-                )
-
-    tasks = spark.range(0, len(settings), 1, len(settings))
-    found = tasks.mapInPandas(score, "id long, depth_ix int, split_ix int, c_index double")
+    def score(rows: pd.DataFrame) -> pd.DataFrame:
+        number = int(rows["setting"].iloc[0])
+        leaf, rule, k = settings[number]
+        params = fr.ForestParams(n_trees=n_trees, max_depth=None, min_split=2, min_leaf=leaf, max_features=rule, seed=42)
+        test = rows["fold"].to_numpy() == k
+        bins, e, time = fr._bins_of(rows, p).astype(np.int16), rows["_e"].to_numpy(np.float64), rows["time"].to_numpy(np.float64)
+        seen, h, ti, own = bins[~test], rows["_h"].to_numpy(np.int64)[~test], rows["_ti"].to_numpy(np.int64)[~test], e[~test]
+        happened = np.bincount(ti, own, len(times)) > 0
+        total = np.zeros((len(depths), len(splits), int(test.sum())))
+        for tree in range(n_trees):
+            w = fr.bootstrap_weights(h, tree, params.seed)
+            drawn = w > 0
+            nodes, _ = fr.grow_subtree(tree, 1, 0, seen[drawn], ti[drawn], own[drawn], w[drawn], params, n_bins, len(times), p)
+            risk = fr.node_values(nodes[5], nodes[6], times, happened, [])[1]
+            total += _pruned_sums(nodes, risk, bins[test], caps, splits)
+        scores = [(number, d, s, _concordance(e[test] == 1, time[test], total[d, s] / n_trees)) for d in range(len(depths)) for s in range(len(splits))]
+        return pd.DataFrame(scores, columns=["id", "depth_ix", "split_ix", "c_index"])
+
+    # Ranges keep one forest to a task and start the first settings first.
+    copies = table.withColumn("setting", F.explode(F.sequence(F.lit(0), F.lit(len(settings) - 1))))
+    found = copies.repartitionByRange(len(settings), "setting").groupBy("setting").applyInPandas(score, "id long, depth_ix int, split_ix int, c_index double")
     return [tuple(r) for r in found.collect()]
 
 
 def grid_scores(
     train: DataFrame, features: list[str], depths=GRID_DEPTH, splits=GRID_SPLIT, leaves=GRID_LEAF, rules=GRID_FEATURES,
-    folds: int = 5, n_trees: int = 100, concurrent: int = 8, broadcast_rows: int = 200_000,
+    folds: int = 5, n_trees: int = 100, concurrent: int = 8, task_rows: int = 200_000,
 ) -> DataFrame:
     """Mean cross-validated concordance of every combination of settings, ranked.
 
     Depth and split-size limits only stop a tree earlier, so one fully grown
     forest per (leaf size, feature rule, fold) is scored under all depth and
     split prunings in one traversal: 90 forests cover the 3,780 fits of the full grid.
-    All use the same cut points. Up to ``broadcast_rows`` training rows are sent to every
-    executor, and each task grows and scores a whole forest; beyond, every forest is a
-    distributed fit of its own. Both ways give equal scores.
+    All use the same cut points. Up to ``task_rows`` training rows, each task grows and scores
+    a whole forest; beyond, every forest is a distributed fit of its own. Both ways give equal scores.
     """
     spark = train.sparkSession
     folded = cut_lineage(train.where(F.col("time").isNotNull()).join(sp.assign_folds(train.select(ENTITY), folds, 42), ENTITY))
@@ -470,7 +461,7 @@ def grid_scores(
         c = me.concordance_index(risk, "event", "time", "risk", by=["depth_ix", "split_ix"])
         return [(number, r["depth_ix"], r["split_ix"], r["c_index"]) for r in c.collect()]
 
-    if folded.count() <= broadcast_rows:
+    if folded.count() <= task_rows:
         found = _scores_by_forest(folded, features, edges, settings, depths, splits, n_trees)
     else:  # the forests don't depend on each other: while one waits for its last tasks, others use the cluster
         with ThreadPoolExecutor(concurrent) as pool:
