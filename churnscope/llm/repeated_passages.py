@@ -132,9 +132,10 @@ def repeated_passages(docs: DataFrame, length: int = PASSAGE) -> DataFrame:
     every = runs[0]
     for more in runs[1:]:
         every = every.unionByName(more)
-    marks = every.groupBy("doc", "version").agg(F.collect_list(F.struct("start", "count")).alias("marks"))
+    lists = every.groupBy("doc", "version").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
+    marks = lists.mapInArrow(_spans_of(length), "doc long, version int, marks array<struct<start:long,end:long>>")
     schema = "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary"
-    return _with_marks(texts, marks, "left").select(F.col("doc_id").cast("long"), "text", "marks").mapInArrow(_cutter(length), schema)
+    return _with_marks(texts, marks, "left").select(F.col("doc_id").cast("long"), "text", "marks").mapInArrow(_cut, schema)
 
 
 def _with_marks(texts: DataFrame, marks: DataFrame, how: str) -> DataFrame:
@@ -261,27 +262,36 @@ def _suffix_sorter(length: int):
     return sort
 
 
-def _cutter(length: int):
-    span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
-    def spans(marks: list[dict]) -> list[dict]:
+
+def _spans_of(length: int):
+    """The longest runs of bytes that repeated strings cover."""
+
+    def spans(runs: list[dict]) -> list[dict]:
         found = []
-        for start, end in sorted((m["start"], m["start"] + m["count"] + length - 1) for m in marks):
+        for start, end in sorted((run["start"], run["start"] + run["count"] + length - 1) for run in runs):
             if found and start <= found[-1]["end"]:
                 found[-1]["end"] = max(end, found[-1]["end"])
             else:
                 found.append({"start": start, "end": end})
         return found
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            removed = [spans(marks or []) for marks in batch.column(2).to_pylist()]
-            kept = []
-            for text, gone in zip(batch.column(1), removed):
-                text, edges = text.as_py(), [0, *(edge for s in gone for edge in (s["start"], s["end"]))]
-                kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], [*edges[1::2], len(text)])))
-            sizes = [len(text.as_buffer()) for text in batch.column(1)]
-            arrays = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(removed, span), pa.array(kept, pa.binary())]
-            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "n_bytes", "spans", "kept"])
-
-    return cut
+            covered = pa.array([spans(runs.as_py()) for runs in batch.column(2)], _SPANS)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), covered], ["doc", "version", "marks"])
+
+    return cover
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        removed = [spans or [] for spans in batch.column(2).to_pylist()]
+        kept, sizes = [], []
+        for text, gone in zip(batch.column(1), removed):
+            text, edges = text.as_py(), [0, *(edge for span in gone for edge in (span["start"], span["end"]))]
+            sizes.append(len(text))
+            kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], [*edges[1::2], len(text)])))
+        arrays = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(removed, _SPANS), pa.array(kept, pa.binary())]
+        yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "n_bytes", "spans", "kept"])
