@@ -33,6 +33,8 @@ PATTERNS = {
     "social_number": r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])",
     "name": rf"(?<![\p{{L}}])(?:{FEMALE_TITLES}|{MALE_TITLES}|{NEUTRAL_TITLES})\.?[ ]{_NAME}(?:[ ]{_NAME})?",
 }
+#: So often a surrogate is looked for in the format of the entity itself.
+FORMAT_TURNS = 3
 ANY_ENTITY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
 ANY_NAME = rf"(?<![\p{{L}}]){_NAME}"
 # Syllables of made-up names by script, and the endings that mark gender there.
@@ -112,7 +114,11 @@ def _made_code(kind: Column, plain: Column, turn: Column, key: str) -> Column:
         )
 
     made = F.array_join(F.transform(chars, drawn), "")
-    return F.when(kind == "card", _with_check_digit(made)).otherwise(made)
+    # Short addresses may use up all values of their format; the next turns then leave it.
+    wide = turn >= FORMAT_TURNS
+    octets = F.concat_ws(".", *[(_draw(plain, turn, -i, 254, key) + 1).cast("string") for i in range(1, 5)])
+    longer = F.concat(F.substring(F.sha2(F.concat_ws("|", F.lit(key), plain, turn.cast("string")), 256), 1, 12), made)
+    return F.when(kind == "card", _with_check_digit(made)).when(wide & (kind == "ip"), octets).when(wide & (kind == "email"), longer).otherwise(made)
 
 
 def _with_check_digit(number: Column) -> Column:
@@ -209,7 +215,8 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     atoms = stored(atoms.select("text_key", "place", "word", title.alias("title"), F.col("atom.kind").alias("kind"), mention.alias("mention"), plain.alias("plain")), "entities")
     table = surrogate_table(atoms, key)
     is_name = F.col("kind").isin("female", "male", "surname")
-    written = F.when(is_name, _cased_like(F.col("mention"), F.col("surrogate"))).otherwise(_written_like(F.col("mention"), F.col("surrogate")))
+    own_format = (F.col("kind") == "ip") | ((F.col("kind") == "email") & (F.length("surrogate") != F.length("plain")))
+    written = F.when(is_name, _cased_like(F.col("mention"), F.col("surrogate"))).when(own_format, F.col("surrogate")).otherwise(_written_like(F.col("mention"), F.col("surrogate")))
     spelled = atoms.join(table, ["kind", "plain"]).select("text_key", "place", "word", F.concat("title", written).alias("written"))
     in_order = F.array_sort(F.collect_list(F.struct("place", "word", "written")))
     # A word that is both given name and surname in a document is taken as at its first mention.

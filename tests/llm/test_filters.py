@@ -98,3 +98,15 @@ def test_untitled_mentions_of_a_found_name_are_replaced(spark):
     other = got[2]["text"].split("Mr. ")[1].split("'s")[0]
     assert got[2]["text"] == f"Kowalska stays, Mr. {other}'s dog too; {other} barks." and other != "O'Hara"
     assert (got[1]["n_entities"], got[2]["n_entities"]) == (6, 2)
+
+
+def test_a_full_format_still_gives_distinct_surrogates(spark):
+    """All made-up addresses of single digits are real, so none of them is free."""
+    digits = range(10)
+    addresses = [("ip", f"{a}.{b}.{c}.{d}") for a in digits for b in digits for c in digits for d in digits]
+    mails = [("email", f"{a}@{b}.de") for a in "abcdefghijklmnopqrstuvwxyz0123456789" for b in "abcdefghijklmnopqrstuvwxyz0123456789"]
+    real = {plain for _, plain in addresses + mails}
+    made = surrogates.surrogate_table(spark.createDataFrame(addresses + mails, "kind string, plain string"), "key").collect()
+    assert {r["plain"] for r in made} == real and len(made) == len(real)
+    assert len({r["surrogate"] for r in made}) == len(made) and not real & {r["surrogate"] for r in made}
+    assert all(0 < int(part) < 256 for r in made if r["kind"] == "ip" for part in r["surrogate"].split("."))
