@@ -89,14 +89,14 @@ def zero_premium_churn_2019() -> Column:
     )
 
 
-def clean_panel(df: DataFrame) -> DataFrame:
+def clean_panel(df: DataFrame, latest_by: str = ROW_ID) -> DataFrame:
     """Repair for the segmentation and Bayesian paths (1-based periods).
 
-    In order: keep the last row by line number per (policy, raw period); period =
+    In order: keep the last row by ``latest_by`` per (policy, raw period); period =
     version year - start year + 1; drop end year 2018; repair churn; discount only
     in period 1; no-claim penalty; drop zero-premium churn rows of 2019.
     """
-    out = keep_last_per_key(df, [ENTITY, PERIOD])
+    out = keep_last_per_key(df, [ENTITY, PERIOD], latest_by)
     out = out.withColumn(PERIOD, (F.col(VERSION_YEAR) - F.col(START_YEAR) + F.lit(1)).cast("int"))
     out = out.filter(~F.coalesce(F.col(END_YEAR) == 2018, F.lit(False)))
     out = repair_event_flag(out)
@@ -157,6 +157,6 @@ def prepare_survival_panel(df: DataFrame) -> DataFrame:
     return treatment_variables(out.select(*order))
 
 
-def clean_cohort_panel(df: DataFrame, min_year: int, drop_version_year: int | None = None) -> DataFrame:
+def clean_cohort_panel(df: DataFrame, min_year: int, drop_version_year: int | None = None, latest_by: str = ROW_ID) -> DataFrame:
     """Cohort filter followed by the 1-based cleaning of ``clean_panel``."""
-    return clean_panel(cohort_filter(df, min_year, drop_version_year))
+    return clean_panel(cohort_filter(df, min_year, drop_version_year), latest_by)
