@@ -1,15 +1,19 @@
 """Main text of web pages: what remains when the templates of each site are taken out.
 
 Every block-level subtree outside the article is hashed and counted over the pages of its host. One
-that recurs on a good part of them belongs to the site's template and is deleted, as are elements whose tag or
-class name says that they are no running text, unless they hold an article. The article's own text is never judged by recurrence:
+that recurs on a good part of them belongs to the site's template and is deleted. Lists of links are
+also compared by their build alone, as the words of a menu may differ from page to page. Elements whose tag or
+class name says that they are no running text go too, unless they hold an article. The article's own text is never judged by recurrence:
 pages may well share paragraphs.
+
+Pages are read in one pass that never goes back, so broken or deeply nested ones take no longer.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,6 +27,8 @@ from churnscope.llm.common import broadcast_if_small, stored, text_or_empty
 #: A subtree on so many different pages of a host, and on this share of them, is part of its template.
 TEMPLATE_PAGES = 5
 TEMPLATE_SHARE = 0.25
+#: A subtree with several links is a list of links if so much of its text stands in them.
+LINK_SHARE = 0.8
 # Elements that hold no main text of their own, and whole names in class, id or role that say the same.
 DROPPED_TAGS = frozenset("head script style noscript template nav footer aside form button select iframe svg canvas dialog menu".split())
 DROPPED_NAMES = re.compile(
@@ -38,52 +44,84 @@ BLOCK_TAGS = frozenset(
     "h5 h6 header hr html legend li main nav ol p pre section summary table tbody td tfoot th thead title tr ul".split()
 )
 EMPTY_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+# A tag or declaration that never ends goes on to the end of the page; a quote that is never closed is a character like others.
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|"
+    r"<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']+|\"[^\"]*\"|'[^']*'|[\"'])*)(?:>|\Z)", re.S
+)
 _NAMES = re.compile(r"(?i)\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))")
 _RAW_END = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in ("script", "style", "textarea", "title")}
 
 
+def _digest(parts: list[str]) -> int:
+    return xxhash.xxh3_64_intdigest("\0".join(parts).encode("utf-8", "surrogatepass")) - (1 << 63)
+
+
 @dataclass(slots=True, eq=False)
 class Element:
     tag: str
-    start: int
     article: bool
     above: Element | None
     dropped: bool  # by its own tag and names; whether it holds an article is known at the page's end
+    content: list[str]  # its start tag, own text and the digests of its children
+    build: list[str]  # its tag, names and the builds of its children, equal neighbours once
     holds_article: bool = False
+    letters: int = 0
+    linked_letters: int = 0
+    links: int = 0
+
+    def digests(self) -> list[int]:
+        """Tell the element around about this one, and return what identifies it if it may be a template."""
+        content, build = _digest(self.content), _digest(self.build)
+        if self.tag == "a":
+            self.links, self.linked_letters = 1, self.letters
+        if above := self.above:
+            above.content.append(str(content))
+            if above.build[-1] != str(build):
+                above.build.append(str(build))
+            above.letters += self.letters
+            above.linked_letters += self.linked_letters
+            above.links += self.links
+        if self.tag not in BLOCK_TAGS or self.article or self.holds_article or self.tag in ("html", "body"):
+            return []
+        return [content, build] if self.links > 1 and self.linked_letters >= LINK_SHARE * self.letters else [content]
 
 
 def _walk(page: str) -> Iterator[tuple[str, int, int, Element | None]]:
     """Text runs ("text"), line breaks ("space"), element starts ("start") and ends ("end") and block borders ("block") in page order.
 
-    Unclosed elements end with the element around them, and an open p with the next block.
+    Unclosed elements end with the element around them, an open p with the next block, and an open li with the next one.
     """
     stack: list[Element] = []
+    blocks: list[int] = []  # places of the open blocks in the stack
+    open_tags: Counter[str] = Counter()
     at, size = 0, len(page)
     while at < size:
         match = _TOKEN.search(page, at)
+        start = match.start() if match else size
+        if start > at:
+            yield "text", at, start, stack[-1] if stack else None
         if match is None:
-            yield "text", at, size, stack[-1] if stack else None
             break
-        if match.start() > at:
-            yield "text", at, match.start(), stack[-1] if stack else None
         at = match.end()
         tag = (match[2] or "").lower()
         if not tag:
             continue
         if tag == "br":
-            yield "space", match.start(), at, stack[-1] if stack else None
+            yield "space", start, at, stack[-1] if stack else None
         if tag in BLOCK_TAGS:
             yield "block", at, at, None
-        closes = next((i for i in range(len(stack) - 1, -1, -1) if stack[i].tag == tag), None) if match[1] else None
-        if not match[1] and tag in BLOCK_TAGS:
-            closes = next((i for i in range(len(stack) - 1, -1, -1) if stack[i].tag in BLOCK_TAGS), None)
-            closes = closes if closes is not None and stack[closes].tag == "p" else None
-        if closes is not None:
-            end = match.end() if match[1] else match.start()
-            while len(stack) > closes:
-                element = stack.pop()
-                yield "end", element.start, end, element
+        closes = len(stack)
+        if match[1] and open_tags[tag]:
+            closes = next(i for i in range(len(stack) - 1, -1, -1) if stack[i].tag == tag)
+        elif not match[1] and tag in BLOCK_TAGS and blocks and stack[blocks[-1]].tag in ("p", "li" if tag == "li" else "p"):
+            closes = blocks[-1]
+        while len(stack) > closes:
+            element = stack.pop()
+            open_tags[element.tag] -= 1
+            if blocks and blocks[-1] == len(stack):
+                blocks.pop()
+            yield "end", at, at, element
         if match[1] or tag in EMPTY_TAGS:
             continue
         above = stack[-1] if stack else None
@@ -92,8 +130,11 @@ def _walk(page: str) -> Iterator[tuple[str, int, int, Element | None]]:
         dropped = tag in DROPPED_TAGS or (tag == "header" and not article)
         if names and not dropped and tag not in ARTICLE_TAGS and tag not in ("html", "body"):
             dropped = bool(DROPPED_NAMES.search(names) or (not article and HEADER_NAMES.search(names)))
-        stack.append(Element(tag, match.start(), article, above, dropped))
-        yield "start", match.start(), at, stack[-1]
+        if tag in BLOCK_TAGS:
+            blocks.append(len(stack))
+        open_tags[tag] += 1
+        stack.append(Element(tag, article, above, dropped, [match[0]], [f"{tag} {names}"]))
+        yield "start", start, at, stack[-1]
         if tag in ARTICLE_TAGS:
             while above and not above.holds_article:
                 above.holds_article, above = True, above.above
@@ -101,38 +142,44 @@ def _walk(page: str) -> Iterator[tuple[str, int, int, Element | None]]:
             close = _RAW_END[tag].search(page, at)
             at = close.start() if close else size
     while stack:
-        element = stack.pop()
-        yield "end", element.start, size, element
+        yield "end", size, size, stack.pop()
 
 
 def subtree_hashes(page: str) -> list[int]:
-    """Distinct hashes of the block-level subtrees that lie outside the article and don't hold it."""
-    found, articles = set(), []
+    """Distinct hashes of the block-level subtrees that lie outside the article and don't hold it.
+
+    A list of links has a second one, of its build without its words.
+    """
+    found: set[int] = set()
     for kind, start, end, element in _walk(page):
-        if kind == "end" and element.tag in ARTICLE_TAGS:
-            articles.append(start)
-        if kind == "end" and element.tag in BLOCK_TAGS and not element.article and element.tag not in ("html", "body"):
-            if not any(start <= a < end for a in articles):
-                found.add(xxhash.xxh3_64_intdigest(page[start:end].encode("utf-8", "surrogatepass")) - (1 << 63))
+        if kind == "text" and element:
+            element.content.append(page[start:end])
+            element.letters += len(page[start:end].strip())
+        elif kind == "end":
+            found.update(element.digests())
     return list(found)
 
 
 def main_text(page: str, templates: frozenset[int] = frozenset()) -> str:
     """Blocks of the page without dropped elements and template subtrees, one to a line."""
-    elements, runs, cuts, blocks, block = [], [], [], [], []
+    elements, runs, blocks, block = [], [], [], []
+    recurring = set()
     for kind, start, end, element in _walk(page):
         if kind == "start":
             elements.append(element)
-        elif kind in ("text", "space", "block"):
+        elif kind != "end":
             runs.append((kind, start, end, element))
-        elif kind == "end" and templates and element.tag in BLOCK_TAGS and not element.article:
-            if xxhash.xxh3_64_intdigest(page[start:end].encode("utf-8", "surrogatepass")) - (1 << 63) in templates:
-                cuts.append((start, end))
+        if templates and kind == "text" and element:
+            element.content.append(page[start:end])
+            element.letters += len(page[start:end].strip())
+        elif templates and kind == "end" and not templates.isdisjoint(element.digests()):
+            recurring.add(element)
     for element in elements:  # those around an element come before it
-        element.dropped = bool(element.above and element.above.dropped) or (element.dropped and not element.holds_article)
+        own = element in recurring or (element.dropped and not element.holds_article)
+        element.dropped = own or bool(element.above and element.above.dropped)
     for kind, start, end, element in [*runs, ("block", len(page), len(page), None)]:
         if kind != "block":
-            if not (element and element.dropped) and not any(a <= start < b for a, b in cuts):
+            if not (element and element.dropped):
                 block.append(page[start:end] if kind == "text" else " ")
         elif block:
             blocks.append(" ".join(html.unescape("".join(block)).split()))
@@ -163,12 +210,10 @@ def extracted_pages(pages: DataFrame, template_pages: int = TEMPLATE_PAGES, temp
 
     seen = rows.select("host", "html").mapInArrow(outline, "host string, subtree long, page long").distinct()
     recurring = seen.groupBy("host", "subtree").agg(F.count("*").alias("pages")).where(F.col("pages") >= template_pages)
-    hosts = recurring.groupBy("host").agg(
-        F.max(F.when(F.col("subtree").isNull(), F.col("pages"))).alias("all_pages"),
-        F.collect_list(F.when(F.col("subtree").isNotNull(), F.struct("subtree", "pages"))).alias("found"),
-    )
-    common = F.filter("found", lambda f: f["pages"] >= template_share * F.col("all_pages"))
-    templates = stored(hosts.select("host", F.transform(common, lambda f: f["subtree"]).alias("templates")).where(F.size("templates") > 0), "templates")
+    sizes = recurring.where("subtree is null").select("host", F.col("pages").alias("all_pages"))
+    # Few subtrees can be on so large a share of a host's pages, however many pages it has.
+    common = recurring.where("subtree is not null").join(sizes, "host").where(F.col("pages") >= template_share * F.col("all_pages"))
+    templates = stored(common.groupBy("host").agg(F.collect_list("subtree").alias("templates")), "templates")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, frozenset[int]] = {}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 from churnscope.llm import contamination, page_text, surrogates, toxicity
 
@@ -69,6 +70,29 @@ def test_blocks_that_few_pages_of_a_large_host_share_stay(spark):
     assert {r["page_id"]: r["text"] for r in got} == {i: own(i) for i in range(40)}
 
 
+def test_menus_with_other_words_on_each_page_are_templates(spark):
+    """No name or tag says what the menu is, and it has from two to four links."""
+    def page(i):
+        links = "".join(f"<li><a href='/{i}/{j}'>Town {i * j}</a>" for j in range(2 + i % 3))
+        return f"<body><div class=x1><ul>{links}</ul></div><h1>Place {i}</h1><p>Own text {i}, <a href=/a>one</a> link</p>"
+
+    rows = [(i, f"https://a.example/{i}", page(i)) for i in range(12)]
+    got = page_text.extracted_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in got} == {i: f"Place {i}\nOwn text {i}, one link" for i in range(12)}
+
+
+def test_broken_and_deep_pages_take_linear_time():
+    n = 100_000
+    odd = ["<b " * n, "<" + "b" * n * 5, "<!" * n, "<b x='" * n, "<i>" * n + "</b>" * n, "<i>" * n + "<hr>" * n, "<article></article><div>" * n, "<div>" * n + "deep"]
+    start = time.process_time()
+    for page in odd:
+        page_text.subtree_hashes(page)
+        page_text.main_text(page, frozenset([1]))
+    assert time.process_time() - start < 60
+    assert page_text.main_text(odd[-1]) == "deep"
+    assert page_text.main_text("<p title=\"open>Text</p><p>more") == "Text\nmore"
+
+
 def test_surrogates_keep_kind_format_and_identity(spark):
     """All people, numbers and addresses here are made up for the test."""
     rows = [
