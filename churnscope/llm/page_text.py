@@ -209,7 +209,7 @@ def extracted_pages(pages: DataFrame, template_pages: int = TEMPLATE_PAGES, temp
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.int64()))], ["host", "subtree", "page"])
 
     seen = rows.select("host", "html").mapInArrow(outline, "host string, subtree long, page long").distinct()
-    recurring = seen.groupBy("host", "subtree").agg(F.count("*").alias("pages")).where(F.col("pages") >= template_pages)
+    recurring = stored(seen.groupBy("host", "subtree").agg(F.count("*").alias("pages")).where(F.col("pages") >= template_pages), "recurring")
     sizes = recurring.where("subtree is null").select("host", F.col("pages").alias("all_pages"))
     # Few subtrees can be on so large a share of a host's pages, however many pages it has.
     common = recurring.where("subtree is not null").join(sizes, "host").where(F.col("pages") >= template_share * F.col("all_pages"))
