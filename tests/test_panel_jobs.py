@@ -6,13 +6,15 @@ The odd tables hold nulls, repeated rows and repeated keys.
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pytest
 from support import assert_same_rows, duck
 
 from churnscope.operators.features import impute_premium
 from churnscope.plans import panel_jobs, panel_sql
-from churnscope.schema import ENTITY, PERIOD, ROW_ID
+from churnscope.schema import DELIVERY_SCHEMA, ENTITY, PANEL_SCHEMA, PERIOD, ROW_ID, VERSION_YEAR
+from churnscope.sources.deliveries import fold, fold_into_extract, start_state
 
 NAMES = sorted(panel_sql.ORACLES)
 
@@ -43,3 +45,21 @@ def test_premiums_are_imputed_without_dealing_rows_out_by_cluster(spark, capsys)
         assert {r[ROW_ID]: r["total_premium"] for r in imputed.collect()} == {1: 8.0, 2: 5.0, 3: 8.0, 4: 7.0}
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_deliveries_are_merged_into_the_extract_in_one_exchange(spark, capsys):
+    extract = [("a", 2020, 1, 10.0), ("a", 2020, 2, 11.0), ("a", 2021, 3, 12.0), ("b", 2020, 4, 13.0), ("c", 2020, 5, 14.0)]
+    changes = [("a", 2020, 1, 20.0, 1, "upsert"), ("a", 2020, 2, 21.0, 1, "upsert"), ("b", 2020, 3, None, 2, "delete"), ("d", 2022, 4, 22.0, 3, "upsert")]
+    panel = spark.createDataFrame([{ENTITY: k, VERSION_YEAR: y, ROW_ID: i, "total_premium": p} for k, y, i, p in extract], PANEL_SCHEMA)
+    feed = spark.createDataFrame(
+        [{ENTITY: k, VERSION_YEAR: y, "delivery_id": i, "total_premium": p, "delivered_at": datetime(2024, 1, day), "change_kind": kind} for k, y, i, p, day, kind in changes],
+        DELIVERY_SCHEMA,
+    )
+    merged = fold_into_extract(panel, feed)
+    assert _plan(merged, capsys).count("Exchange hashpartitioning") == 1
+    found = {(r[ENTITY], r[VERSION_YEAR]): (r["total_premium"], r["last_delivery_id"], r["removed"]) for r in merged.collect()}
+    assert found == {
+        ("a", 2020): (21.0, 2, False), ("a", 2021): (12.0, None, False), ("b", 2020): (None, 3, True),
+        ("c", 2020): (14.0, None, False), ("d", 2022): (22.0, 4, False),
+    }
+    assert merged.exceptAll(fold(start_state(panel), feed)).isEmpty()
