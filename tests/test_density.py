@@ -60,3 +60,13 @@ def test_equal_rows_stay_in_one_cell():
     assert pw.divide_space(same, 1.0, 10).count == 1 and pw.divide_space(same[:0], 1.0, 10).count == 1
     [(cell, rows, inside)] = pw.near_cells(same, pw.divide_space(same, 1.0, 10), 1.0)
     assert cell == 0 and len(rows) == 500 and inside.all()
+
+
+def test_cells_are_linked_by_few_rows(spark):
+    line = np.column_stack([np.arange(400) * 0.5, np.zeros(400), np.zeros(400)])
+    rows = _frame(spark, line)
+    cells = pw.fit_cells(rows, FEATURES, 1.0, 50)
+    parts = pw.cell_parts(pw.near_tiles(rows, FEATURES, 1.0, 50, cells), FEATURES, 1.0).cache()
+    links = pw.part_links(pw.near_tiles(rows.join(parts, ENTITY), FEATURES, 1.0, 50, cells), FEATURES, 1.0)
+    assert cells.count >= 8 and parts.count() == 400
+    assert parts.select("part").distinct().count() == cells.count == links.count() + 1
