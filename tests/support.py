@@ -35,6 +35,11 @@ def local_session():
     return session
 
 
+def optimized_plan(df) -> str:
+    """What is still to be done when ``df`` is read."""
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
 def duck(data_dir: str):
     import duckdb
 
