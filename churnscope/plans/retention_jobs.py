@@ -75,12 +75,11 @@ def fit_until(panel: DataFrame, trained: Column, scored: Column) -> tuple[DataFr
     if not known:
         return panel.where(scored), None
     period = F.when(F.col(PERIOD).isNull() | F.col(PERIOD).isin(known), F.col(PERIOD)).otherwise(F.lit(known[-1]))
-    rows, features = fe.person_period_design(panel.where(trained | scored).withColumn(PERIOD, period))
-    facts = panel.select(
-        ROW_ID, trained.alias("_trained"), scored.alias("_scored"), F.col(VERSION_YEAR).alias("_year"),
-        F.col(PERIOD).alias("period"), F.exp("log_total_premium").alias("premium"),
-    )
-    rows = cut_lineage(rows.join(facts, ROW_ID))
+    facts = {
+        "_trained": trained, "_scored": scored, "_year": F.col(VERSION_YEAR), "period": F.col(PERIOD), "premium": F.exp("log_total_premium"),
+    }
+    used = panel.where(trained | scored).withColumns(facts).withColumn(PERIOD, period)
+    rows, features = fe.person_period_design(used, carried=tuple(facts))
     return rows.where("_scored"), lg.fit_logit(rows.where("_trained"), features, EVENT)
 
 
@@ -89,7 +88,7 @@ def renewal_risk_list(spark: SparkSession, data_dir: str, year: int = 2024) -> D
 
     The churn logit is fitted on earlier years.
     """
-    panel = cut_lineage(imputed_survival_panel(spark, data_dir))
+    panel = cut_lineage(imputed_survival_panel(spark, data_dir).select(*fe.DESIGN_INPUTS, VERSION_YEAR))
     rows, fit = fit_until(panel, F.col(VERSION_YEAR) < year, F.col(VERSION_YEAR) == year)
     if fit is None:
         schema = f"{ENTITY} string, {ROW_ID} long, period int, premium double, churn_probability double, expected_loss double, risk_rank long"
@@ -132,7 +131,7 @@ def forecast_backtest(spark: SparkSession, data_dir: str, cutoffs: tuple[int, ..
 
     ``end_year`` is the first year that isn't complete yet.
     """
-    panel = cut_lineage(imputed_survival_panel(spark, data_dir))
+    panel = cut_lineage(imputed_survival_panel(spark, data_dir).select(*fe.DESIGN_INPUTS, VERSION_YEAR))
     return forecast_quality(cut_lineage(reduce(DataFrame.unionByName, [later_years(panel, c, end_year) for c in cutoffs])))
 
 

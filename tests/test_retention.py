@@ -7,8 +7,9 @@ import math
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from support import optimized_plan
 
-from churnscope.plans import bayes_jobs, retention_jobs
+from churnscope.plans import bayes_jobs, panel_jobs, retention_jobs
 from churnscope.schema import ENTITY, EVENT, ROW_ID, VERSION_YEAR
 from churnscope.sources.tables import read_table
 
@@ -81,3 +82,12 @@ def test_mode_for_given_priors(spark, data_root):
         for period in range(2, periods + 1):
             assert mode[term, period, None] == pytest.approx(sum(mode[by_arm, period, e] for e in range(1, arms + 1)), abs=1e-6)
         assert all(abs(mode[by_arm, 1, e]) < 1e-3 for e in range(1, arms + 1))
+
+
+def test_scored_design_keeps_its_facts_without_a_join(spark, data_root):
+    panel = panel_jobs.imputed_survival_panel(spark, f"{data_root}/sf0.001")
+    rows, fit = retention_jobs.fit_until(panel, F.col(VERSION_YEAR) < 2024, F.col(VERSION_YEAR) == 2024)
+    assert fit.converged and {"_year", "period", "premium"} <= set(rows.columns)
+    assert "Join" not in optimized_plan(rows)
+    expected = panel.where(F.col(VERSION_YEAR) == 2024).select(ROW_ID, F.exp("log_total_premium").alias("premium"))
+    assert sorted(rows.select(ROW_ID, "premium").collect()) == sorted(expected.collect())
